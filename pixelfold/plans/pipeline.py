@@ -1,0 +1,48 @@
+"""The whole job: an image tree to an audited table of reduced features.
+
+compacted-first load → smallest-label report → first n per label → batched inference (run
+once and materialised) → validity report → scaling and PCA → wide write → audit.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import SparkSession
+
+from pixelfold.operators import catalog, inference
+from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group
+from pixelfold.plans.reduction import ReductionRun, materialize, reduce_sample
+from pixelfold.sources.files import load_images
+
+log = logging.getLogger("pixelfold.pipeline")
+
+
+def reduce_image_tree(
+    spark: SparkSession,
+    root: str,
+    compact_path: str,
+    output: str,
+    model: inference.ImageModel,
+    n: int = DEFAULT_N,
+    k: int = 128,
+    target_files: int | None = None,
+    refresh: bool = False,
+    partitions: int | None = None,
+    batch_size: int = inference.DEFAULT_BATCH,
+) -> ReductionRun:
+    """Runs the job and returns its scores, fitted statistics and reports.
+
+    The sample is drawn before inference, so a corrupt image uses its slot and is reported
+    as invalid rather than replaced. Inference output is checkpointed once; the validity
+    report, the fit and the projection all read that copy, so each image is evaluated once.
+    """
+    images = load_images(spark, root, compact_path, refresh=refresh)
+    smallest = catalog.smallest_label(images.select("label")).collect()
+    if smallest:
+        log.info("smallest label: %r (%d files)", smallest[0]["label"], smallest[0]["count"])
+    sample = first_n_per_group(images, n=n)
+    features = materialize(
+        inference.featurize(sample, model, partitions=partitions, batch_size=batch_size).select("path", "label", "features")
+    )
+    return reduce_sample(spark, features, output, k=k, d=model.dim, target_files=target_files)

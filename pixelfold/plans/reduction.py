@@ -122,24 +122,23 @@ class ReductionRun:
     audit: DataFrame
 
 
-def reduce_features(
+def reduce_sample(
     spark: SparkSession,
-    features: DataFrame,
+    sample: DataFrame,
     output: str,
-    n: int = DEFAULT_N,
     k: int = reduce.DEFAULT_K,
+    d: int = reduce.FEATURE_DIM,
     target_files: int | None = None,
 ) -> ReductionRun:
-    """The job: sample n per label, drop NULL vectors, scale, PCA to k, write wide, audit.
+    """Validity report, fit, projection, wide write and audit of an already drawn sample.
 
-    Fails before writing anything when fewer than two usable vectors remain, the variance is
-    zero, or a vector is not of the expected length and finite.
+    ``sample`` holds ``path, label, features`` (NULL vectors included) and should be
+    materialised, since every step reads it. Nothing is written unless the fit succeeds.
     """
-    sample = materialize(sampled_rows(features, n))
     sample_validity = validity.validity_by_label(sample.select("label", F.col("features").isNull().alias("invalid")))
     totals = sample_validity.agg(F.sum("total").alias("t"), F.sum("invalid").alias("i")).collect()[0]
     log.info("sample: %s rows, %s invalid", totals["t"], totals["i"])
-    fit = fit_reduction(sample, k)
+    fit = fit_reduction(sample, k, d)
     log.info("effective k: %d", fit.k_effective)
     explained = reduce.explained_variance(spark, fit.comps)
     log.info("variance retained: %.4f", float(np.sum(fit.comps.ratios)))
@@ -152,6 +151,22 @@ def reduce_features(
     return ReductionRun(_long_from_wide(written, fit.k_effective), output, fit, sample_validity, explained, checks)
 
 
+def reduce_features(
+    spark: SparkSession,
+    features: DataFrame,
+    output: str,
+    n: int = DEFAULT_N,
+    k: int = reduce.DEFAULT_K,
+    target_files: int | None = None,
+) -> ReductionRun:
+    """The job: sample n per label, drop NULL vectors, scale, PCA to k, write wide, audit.
+
+    Fails before writing anything when fewer than two usable vectors remain, the variance is
+    zero, or a vector is not of the expected length and finite.
+    """
+    return reduce_sample(spark, materialize(sampled_rows(features, n)), output, k, target_files=target_files)
+
+
 def project_all_features(
     spark: SparkSession,
     features: DataFrame,

@@ -80,6 +80,17 @@ def compact(df: DataFrame, path: str) -> bool:
         return False
 
 
+def compact_tree(spark: SparkSession, root: str, compact_path: str, glob: str = f"*{DEFAULT_SUFFIX}") -> DataFrame:
+    """First run: list the tree, write the compacted copy with its marker, return the copy.
+
+    If the copy cannot be written the failure is logged and the listing itself is returned.
+    """
+    listing = scan_files(spark, root, glob).select(*COMPACT_COLUMNS)
+    if compact(listing, compact_path):
+        return read_table(spark, compact_path).select(*COMPACT_COLUMNS)
+    return listing
+
+
 def load_images(
     spark: SparkSession,
     root: str,
@@ -98,10 +109,7 @@ def load_images(
             return read_table(spark, compact_path).select(*COMPACT_COLUMNS)
         except Exception as exc:  # an unreadable copy counts as absent
             log.warning("compacted copy at %s is unreadable: %s", compact_path, exc)
-    listing = scan_files(spark, root, glob).select(*COMPACT_COLUMNS)
-    if compact(listing, compact_path):
-        return read_table(spark, compact_path).select(*COMPACT_COLUMNS)
-    return listing
+    return compact_tree(spark, root, compact_path, glob)
 
 
 def write_result(df: DataFrame, path: str, target_files: int | None = None) -> str:

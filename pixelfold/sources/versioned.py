@@ -48,12 +48,18 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Writes ``df`` as a new version and commits it; returns the version folder."""
+def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
+    """Writes ``df`` as a new version and commits it; returns the version folder.
+
+    A caller-chosen ``version`` (for example a stream's batch id) makes the write
+    idempotent: a committed version is left as it is, an uncommitted one is rewritten.
+    """
     spark = df.sparkSession
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = version or f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{root.rstrip('/')}/{version}"
-    df.write.mode("errorifexists").parquet(folder)
     fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    fs.create(marker, False).close()
+    if fs.exists(marker):
+        return folder
+    df.write.mode("overwrite").parquet(folder)
+    fs.create(marker, True).close()
     return folder

@@ -1,10 +1,13 @@
-"""Scaling by per-dimension deviation and uncentred PCA, on MLlib.
+"""Scaling by per-dimension deviation and uncentred PCA from one distributed pass of moments.
 
-Both fits are distributed: the scaler sums moments per task, and PCA sums a d × d Gramian per
-task (``treeAggregate``) before the driver decomposes it. What reaches the driver grows with
-the vector length d (12.5 MiB at d = 1,280), never with the row count. The loadings the
-projection needs are d × k doubles, bounded by the parameters, and travel inside MLlib's
-model closure.
+Each task folds its rows, batch by batch, into a count, a mean and a centred scatter matrix
+(``Σ (x - mean)(x - mean)ᵀ``) with NumPy; partials are merged pairwise with the stable
+parallel-variance formula in a tree reduce, so the driver receives one d × d matrix
+(12.5 MiB at d = 1,280) whatever the row count. The deviations come from its diagonal, the
+covariance of the scaled vectors from dividing it by those deviations, and the driver
+decomposes that d × d matrix with LAPACK. Projection multiplies each Arrow batch by the
+d × k loadings (already divided by the deviations), which travel with the function and are
+bounded by the parameters.
 
 Conventions kept from the original job:
 
@@ -12,17 +15,17 @@ Conventions kept from the original job:
 * the scores are the scaled vector times the loadings, **not** centred;
 * each component is negated when needed so that its largest-magnitude entry is positive
   (lowest index among entries within 1e-9 of the largest), which makes signs repeatable;
-* ``k`` is capped at ``max(1, min(k, d, m - 1))``; a failing fit retries with smaller k.
+* ``k`` is capped at ``max(1, min(k, d, m - 1))``; a failing fit retries with smaller k;
+* explained-variance ratios divide by the sum of all d eigenvalues.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +35,11 @@ FEATURE_DIM = 1280
 DEFAULT_K = 128
 SIGN_TIE = 1e-9
 MAX_ATTEMPTS = 19
+TREE_DEPTH = 3
 
 
 class UnusableVectors(ValueError):
-    """The vectors cannot be scaled or reduced: too few, wrong length or not finite."""
+    """The vectors cannot be scaled or reduced: too few, wrong length, not finite or no variance."""
 
 
 @dataclass(frozen=True)
@@ -77,20 +81,75 @@ def feasible_k(n_valid: int, d: int, k: int = DEFAULT_K) -> int:
     return max(1, min(k, d, n_valid - 1))
 
 
-def to_vectors(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
-    """Adds an MLlib vector of the float array (widened to double)."""
-    return df.withColumn(out, array_to_vector(F.col(col)))
+@dataclass
+class Moments:
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @property
+    def std(self) -> np.ndarray:
+        """Sample deviation per dimension (n − 1 divisor)."""
+        return np.sqrt(np.maximum(np.diag(self.scatter), 0.0) / (self.n - 1))
+
+
+def _merge(a: tuple | None, b: tuple | None) -> tuple | None:
+    """Pairwise merge of (count, mean, centred scatter); None is the empty partial."""
+    if a is None:
+        return b
+    if b is None:
+        return a
+    na, ma, sa = a
+    nb, mb, sb = b
+    if na == 0:
+        return b
+    if nb == 0:
+        return a
+    n = na + nb
+    delta = mb - ma
+    mean = ma + delta * (nb / n)
+    scatter = sa + sb + np.outer(delta, delta) * (na * nb / n)
+    return n, mean, scatter
+
+
+def _partial_moments(col: str, d: int):
+    def fold(batches):
+        acc = (0, np.zeros(d), np.zeros((d, d)))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            mean = x.mean(axis=0)
+            c = x - mean
+            acc = _merge(acc, (x.shape[0], mean, c.T @ c))
+        if acc[0]:
+            yield pd.DataFrame({"n": [acc[0]], "mean": [acc[1].tobytes()], "scatter": [acc[2].tobytes()]})
+
+    return fold
+
+
+def moments(df: DataFrame, col: str = "features", d: int = FEATURE_DIM) -> Moments:
+    """Count, mean and centred scatter of the non-NULL vectors, in one pass with a tree reduce."""
+    partials = df.filter(F.col(col).isNotNull()).select(col).mapInPandas(
+        _partial_moments(col, d), "n long, mean binary, scatter binary"
+    )
 
+    def parse(row):
+        return int(row["n"]), np.frombuffer(row["mean"], dtype=np.float64), np.frombuffer(row["scatter"], dtype=np.float64).reshape(d, d)
 
-def fit_scaler(df: DataFrame, vec: str = "vec", out: str = "scaled") -> StandardScalerModel:
-    """Sample deviation per dimension; scaling divides by it and never subtracts the mean."""
-    return StandardScaler(inputCol=vec, outputCol=out, withStd=True, withMean=False).fit(df)
+    merged = partials.rdd.map(parse).treeAggregate(None, _merge, _merge, depth=TREE_DEPTH)
+    if merged is None:
+        return Moments(0, np.zeros(d), np.zeros((d, d)))
+    n, mean, scatter = merged
+    return Moments(n, np.array(mean), np.array(scatter))
 
 
-def scaler_stats(spark: SparkSession, model: StandardScalerModel) -> DataFrame:
-    """One row per dimension with its deviation."""
-    std = model.std.toArray().tolist()
-    return spark.createDataFrame([(i, float(s)) for i, s in enumerate(std)], "dim int, std double")
+def scaled_covariance(m: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """(deviations, covariance of the scaled vectors); constant dimensions scale to 0."""
+    std = m.std
+    inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
+    cov = m.scatter / (m.n - 1)
+    return std, cov * inv[:, None] * inv[None, :]
 
 
 def retry_sequence(k: int, attempts: int = MAX_ATTEMPTS) -> list[int]:
@@ -117,13 +176,12 @@ def fit_with_fallback(fit, k: int, attempts: int = MAX_ATTEMPTS):
 
 @dataclass
 class Components:
-    """Fitted loadings (d × k, sign-fixed), explained-variance ratios and the k used."""
+    """Sign-fixed loadings (d × k), their variance ratios, all d ratios and the k used."""
 
     loadings: np.ndarray
     ratios: np.ndarray
-    signs: np.ndarray
+    all_ratios: np.ndarray
     k: int
-    model: PCAModel = field(repr=False)
     tries: int = 1
 
 
@@ -138,28 +196,53 @@ def sign_fix(loadings: np.ndarray, tie: float = SIGN_TIE) -> np.ndarray:
     return signs
 
 
-def fit_pca(df: DataFrame, k: int, vec: str = "scaled", out: str = "pca", attempts: int = MAX_ATTEMPTS) -> Components:
-    """Top-k components of the covariance of ``vec``, retrying with smaller k on failure."""
+def decompose(cov: np.ndarray, k: int, attempts: int = MAX_ATTEMPTS) -> Components:
+    """Top-k eigenvectors of a covariance matrix, largest eigenvalue first, sign-fixed."""
+    total = float(np.trace(cov))
+    if not np.isfinite(total) or total <= 0:
+        raise UnusableVectors("total variance is zero; components are undefined")
+
+    def fit(kk: int):
+        vals, vecs = np.linalg.eigh(cov)
+        order = np.argsort(vals)[::-1]
+        return vals[order], vecs[:, order[:kk]]
 
-    def fit(kk: int) -> PCAModel:
-        return PCA(k=kk, inputCol=vec, outputCol=out).fit(df)
+    (vals, vecs), used, tries = fit_with_fallback(fit, k, attempts)
+    loadings = vecs * sign_fix(vecs)
+    all_ratios = vals / vals.sum()
+    return Components(loadings, all_ratios[:used], all_ratios, used, tries)
 
-    model, used, tries = fit_with_fallback(fit, k, attempts)
-    raw = model.pc.toArray()
-    signs = sign_fix(raw)
-    ratios = model.explainedVariance.toArray()
-    if not np.all(np.isfinite(ratios)):
-        raise UnusableVectors("total variance is zero; components are undefined")
-    return Components(raw * signs, ratios, signs, used, model, tries)
+
+def project_fn(col: str, weights: np.ndarray, keep: list[str]):
+    """Batch function: ``scores = features @ weights`` for each row, other columns kept."""
+
+    def project(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            out = pdf[keep].copy()
+            out["scores"] = list(x @ weights)
+            yield out
+
+    return project
+
+
+def scale_fn(col: str, inv_std: np.ndarray, keep: list[str]):
+    def scale(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            out = pdf[keep].copy()
+            out["scaled"] = list(x * inv_std)
+            yield out
+
+    return scale
 
 
-def project(df: DataFrame, comps: Components, vec: str = "scaled", out: str = "scores") -> DataFrame:
-    """Adds ``scores`` (array<double>): the scaled vector times the sign-fixed loadings, uncentred."""
-    projected = comps.model.setInputCol(vec).setOutputCol("_pca").transform(df)
-    arr = vector_to_array(F.col("_pca"))
-    signs = [float(s) for s in comps.signs]
-    scored = projected.withColumn("_arr", arr)
-    return scored.withColumn(out, F.array(*[F.col("_arr")[i] * F.lit(s) for i, s in enumerate(signs)])).drop("_pca", "_arr")
+def inverse_std(std: np.ndarray) -> np.ndarray:
+    return np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
 
 
 def to_long(df: DataFrame, col: str = "scores", keys=("path", "label")) -> DataFrame:
@@ -177,7 +260,7 @@ def widen(df: DataFrame, col: str = "scores", k: int | None = None, prefix: str
 
 
 def explained_variance(spark: SparkSession, comps: Components) -> DataFrame:
-    """One row per component: share of the total variance and the running total."""
+    """One row per kept component: share of the total variance and the running total."""
     ratios = comps.ratios.astype(float)
     cumulative = np.cumsum(ratios)
     rows = [(i, float(r), float(c)) for i, (r, c) in enumerate(zip(ratios, cumulative))]
@@ -187,41 +270,41 @@ def explained_variance(spark: SparkSession, comps: Components) -> DataFrame:
 def loadings_frame(spark: SparkSession, comps: Components) -> DataFrame:
     """One row per (component, dimension) with the loading."""
     w = comps.loadings
-    rows = [(j, i, float(w[i, j])) for j in range(w.shape[1]) for i in range(w.shape[0])]
-    return spark.createDataFrame(rows, "component int, dim int, loading double")
+    pdf = pd.DataFrame(
+        {
+            "component": np.repeat(np.arange(w.shape[1], dtype=np.int32), w.shape[0]),
+            "dim": np.tile(np.arange(w.shape[0], dtype=np.int32), w.shape[1]),
+            "loading": w.T.reshape(-1),
+        }
+    )
+    return spark.createDataFrame(pdf, "component int, dim int, loading double")
+
 
+def deviations_frame(spark: SparkSession, std: np.ndarray) -> DataFrame:
+    pdf = pd.DataFrame({"dim": np.arange(len(std), dtype=np.int32), "std": std.astype(np.float64)})
+    return spark.createDataFrame(pdf, "dim int, std double")
 
-def components_needed(full_ratios: np.ndarray, threshold: float) -> tuple[int, float]:
+
+def components_needed(all_ratios: np.ndarray, threshold: float) -> tuple[int, float]:
     """Smallest j whose first j ratios reach ``threshold`` of the total, and that share."""
-    cumulative = np.cumsum(full_ratios)
+    cumulative = np.cumsum(all_ratios)
     hit = np.flatnonzero(cumulative >= threshold - 1e-12)
-    j = int(hit[0]) + 1 if hit.size else len(full_ratios)
+    j = int(hit[0]) + 1 if hit.size else len(all_ratios)
     return j, float(cumulative[j - 1])
 
 
-def reconstruction_errors(df: DataFrame, comps: Components, vec: str = "scaled") -> DataFrame:
-    """Per row: squared residual of the scaled vector outside the kept components, and its share.
-
-    Runs in Arrow batches with NumPy; the loadings (d × k, bounded by the parameters) are
-    shipped once in the function closure.
-    """
-    w = np.ascontiguousarray(comps.loadings)
-    arr = df.select("path", "label", vector_to_array(F.col(vec)).alias("_z"))
+def residual_fn(col: str, inv_std: np.ndarray, loadings: np.ndarray):
+    """Batch function: squared residual of the scaled vector outside the components, and its share."""
 
     def residuals(batches):
-        import pandas as pd
-
         for pdf in batches:
             if len(pdf) == 0:
-                yield pd.DataFrame({"path": [], "label": [], "error": [], "relative": []})
                 continue
-            z = np.stack(pdf["_z"].to_numpy()).astype(np.float64)
-            r = z - (z @ w) @ w.T
+            z = np.stack(pdf[col].to_numpy()).astype(np.float64) * inv_std
+            r = z - (z @ loadings) @ loadings.T
             err = np.einsum("ij,ij->i", r, r)
             norm = np.einsum("ij,ij->i", z, z)
-            rel = np.where(norm > 0, err / np.where(norm > 0, norm, 1.0), np.nan)
-            yield pd.DataFrame(
-                {"path": pdf["path"], "label": pdf["label"], "error": err, "relative": pd.Series(rel).where(norm > 0, None)}
-            )
+            rel = [float(e / n) if n > 0 else None for e, n in zip(err, norm)]
+            yield pd.DataFrame({"path": pdf["path"], "label": pdf["label"], "error": err, "relative": rel})
 
-    return arr.mapInPandas(residuals, "path string, label string, error double, relative double")
+    return residuals

@@ -13,8 +13,6 @@ import logging
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCAModel, StandardScalerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +28,18 @@ FEATURE_COLUMNS = ("path", "label", "features")
 
 @dataclass
 class ReductionFit:
-    scaler: StandardScalerModel
+    std: np.ndarray
     comps: reduce.Components
     n_valid: int
     d: int
     k_requested: int
     k_effective: int
 
+    @property
+    def weights(self) -> np.ndarray:
+        """Loadings divided by the deviations, so raw vectors project in one product."""
+        return self.comps.loadings * reduce.inverse_std(self.std)[:, None]
+
 
 def read_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "image_features")).select(*FEATURE_COLUMNS)
@@ -61,48 +64,60 @@ def materialize(df: DataFrame) -> DataFrame:
 def fit_reduction(
     fit_rows: DataFrame, k: int = reduce.DEFAULT_K, d: int = reduce.FEATURE_DIM, attempts: int = reduce.MAX_ATTEMPTS
 ) -> ReductionFit:
-    """Validates the non-NULL vectors, fits the scaler and PCA with the capped k."""
+    """Validates the non-NULL vectors, then fits deviations and components from one pass of moments."""
     check = reduce.check_vectors(fit_rows, "features", d)
     reduce.require_usable(check, d)
-    vecs = reduce.to_vectors(fit_rows.filter(F.col("features").isNotNull()))
-    scaler = reduce.fit_scaler(vecs)
-    scaled = scaler.transform(vecs)
-    k_eff = reduce.feasible_k(check.n_valid, d, k)
-    comps = reduce.fit_pca(scaled, k_eff, attempts=attempts)
-    log.info("fitted %d components on %d vectors (k requested %d)", comps.k, check.n_valid, k)
-    return ReductionFit(scaler, comps, check.n_valid, d, k, comps.k)
-
-
-def apply_reduction(rows: DataFrame, fit: ReductionFit) -> DataFrame:
-    """Adds ``scores`` to rows with a non-NULL ``features``: scaled, then projected uncentred."""
-    vecs = reduce.to_vectors(rows.filter(F.col("features").isNotNull()))
-    scaled = fit.scaler.transform(vecs)
-    return reduce.project(scaled, fit.comps).drop("vec", "scaled")
+    m = reduce.moments(fit_rows, "features", d)
+    std, cov = reduce.scaled_covariance(m)
+    k_eff = reduce.feasible_k(m.n, d, k)
+    comps = reduce.decompose(cov, k_eff, attempts)
+    log.info("fitted %d components on %d vectors (k requested %d)", comps.k, m.n, k)
+    return ReductionFit(std, comps, m.n, d, k, comps.k)
+
+
+def apply_reduction(rows: DataFrame, fit: ReductionFit, keep=("path", "label")) -> DataFrame:
+    """``path, label, scores``: each non-NULL vector scaled, then projected uncentred."""
+    keep = list(keep)
+    valid = rows.filter(F.col("features").isNotNull()).select(*keep, "features")
+    schema = ", ".join(f"{c} string" for c in keep) + ", scores array<double>"
+    return valid.mapInPandas(reduce.project_fn("features", fit.weights, keep), schema)
+
+
+def scale_rows(rows: DataFrame, std: np.ndarray) -> DataFrame:
+    """``path, label, scaled``: each non-NULL vector divided by the deviations (0 where constant)."""
+    valid = rows.filter(F.col("features").isNotNull()).select("path", "label", "features")
+    return valid.mapInPandas(
+        reduce.scale_fn("features", reduce.inverse_std(std), ["path", "label"]), "path string, label string, scaled array<double>"
+    )
 
 
 def save_fit(spark: SparkSession, fit: ReductionFit, folder: str) -> str:
-    """Keeps the fitted deviations and components for later runs and streams."""
-    fit.scaler.write().overwrite().save(f"{folder}/scaler")
-    fit.comps.model.write().overwrite().save(f"{folder}/pca")
-    meta = {
-        "signs": [float(s) for s in fit.comps.signs],
-        "ratios": [float(r) for r in fit.comps.ratios],
-        "n_valid": fit.n_valid,
-        "d": fit.d,
-        "k_requested": fit.k_requested,
-        "k_effective": fit.k_effective,
-    }
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{folder}/meta")
+    """Keeps the fitted deviations and components (one small row) for later runs and streams."""
+    row = (
+        [float(x) for x in fit.std],
+        [float(x) for x in fit.comps.loadings.reshape(-1)],
+        [float(x) for x in fit.comps.ratios],
+        [float(x) for x in fit.comps.all_ratios],
+        fit.n_valid,
+        fit.d,
+        fit.k_requested,
+        fit.k_effective,
+        fit.comps.tries,
+    )
+    schema = (
+        "std array<double>, loadings array<double>, ratios array<double>, all_ratios array<double>, "
+        "n_valid bigint, d int, k_requested int, k_effective int, tries int"
+    )
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(folder)
     return folder
 
 
 def load_fit(spark: SparkSession, folder: str) -> ReductionFit:
-    scaler = StandardScalerModel.load(f"{folder}/scaler")
-    model = PCAModel.load(f"{folder}/pca")
-    meta = json.loads(spark.read.text(f"{folder}/meta").collect()[0][0])
-    signs = np.array(meta["signs"])
-    comps = reduce.Components(model.pc.toArray() * signs, np.array(meta["ratios"]), signs, meta["k_effective"], model)
-    return ReductionFit(scaler, comps, meta["n_valid"], meta["d"], meta["k_requested"], meta["k_effective"])
+    r = spark.read.parquet(folder).collect()[0]
+    d, k = r["d"], r["k_effective"]
+    loadings = np.array(r["loadings"], dtype=np.float64).reshape(d, k)
+    comps = reduce.Components(loadings, np.array(r["ratios"]), np.array(r["all_ratios"]), k, r["tries"])
+    return ReductionFit(np.array(r["std"]), comps, r["n_valid"], d, r["k_requested"], k)
 
 
 def _long_from_wide(wide: DataFrame, k: int) -> DataFrame:
@@ -225,15 +240,9 @@ def pca_loadings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def components_for_variance_job(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
-    """Fits the full spectrum of the sample once; k_needed may exceed the kept k."""
-    sample, fit = _sample_fit(spark, tables_dir)
-    full_k = max(1, min(fit.d, fit.n_valid - 1))
-    if full_k > fit.k_effective:
-        scaled = fit.scaler.transform(reduce.to_vectors(sample.filter(F.col("features").isNotNull())))
-        full = reduce.fit_pca(scaled, full_k).ratios
-    else:
-        full = fit.comps.ratios
-    k_needed, retained = reduce.components_needed(full, threshold)
+    """k_needed comes from all d eigenvalues of the fit, so it may exceed the kept k."""
+    _, fit = _sample_fit(spark, tables_dir)
+    k_needed, retained = reduce.components_needed(fit.comps.all_ratios, threshold)
     at_k = float(np.sum(fit.comps.ratios))
     return spark.createDataFrame(
         [(float(threshold), k_needed, retained, at_k)], "threshold double, k_needed int, retained double, retained_at_k double"
@@ -242,8 +251,9 @@ def components_for_variance_job(spark: SparkSession, tables_dir: str, threshold:
 
 def reconstruction_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample, fit = _sample_fit(spark, tables_dir)
-    scaled = fit.scaler.transform(reduce.to_vectors(sample.filter(F.col("features").isNotNull())))
-    return reduce.reconstruction_errors(scaled, fit.comps)
+    valid = sample.filter(F.col("features").isNotNull()).select("path", "label", "features")
+    fn = reduce.residual_fn("features", reduce.inverse_std(fit.std), fit.comps.loadings)
+    return valid.mapInPandas(fn, "path string, label string, error double, relative double")
 
 
 def pca_with_fallback_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT_K) -> DataFrame:
@@ -255,23 +265,21 @@ def pca_with_fallback_job(spark: SparkSession, tables_dir: str, k: int = reduce.
     )
 
 
-def _all_valid_fit(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, ReductionFit | None]:
+def _all_valid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, reduce.Moments]:
     rows = materialize(distinct_valid_rows(read_features(spark, tables_dir)))
-    check = reduce.check_vectors(rows)
-    reduce.require_usable(check)
-    vecs = reduce.to_vectors(rows)
-    scaler = reduce.fit_scaler(vecs)
-    return rows, scaler.transform(vecs), scaler
+    reduce.require_usable(reduce.check_vectors(rows))
+    return rows, reduce.moments(rows)
 
 
 def scaler_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, scaler = _all_valid_fit(spark, tables_dir)
-    return reduce.scaler_stats(spark, scaler)
+    """Deviation of each dimension over every distinct valid vector (no sampling)."""
+    _, m = _all_valid(spark, tables_dir)
+    return reduce.deviations_frame(spark, m.std)
 
 
 def scale_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, scaled, _ = _all_valid_fit(spark, tables_dir)
-    return scaled.select("path", "label", vector_to_array(F.col("scaled")).alias("scaled"))
+    rows, m = _all_valid(spark, tables_dir)
+    return scale_rows(rows, m.std)
 
 
 def pca_scores_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT_K) -> DataFrame:

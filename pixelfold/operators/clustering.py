@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TIE = 1e-6
+# below this many rows per cluster, distinct vectors are counted exactly before seeding
+SMALL_ROWS = 100
 
 
 def _assign_fn(centres: np.ndarray, tie: float = TIE):
@@ -60,15 +62,13 @@ def kmeans(items: DataFrame, k: int = 10, seed: int = 7, max_steps: int = 100) -
     if first is None:
         return items.sparkSession.createDataFrame([], "id string, label string, cluster int, distance double")
     dim = len(first["vec"])
-    distinct = items.select("vec").distinct().limit(k).count()
-    kk = min(k, distinct)
-    model = KMeans(k=kk, seed=seed, maxIter=50, featuresCol="_v").fit(items.withColumn("_v", array_to_vector("vec")))
+    n = items.count()
+    if n <= SMALL_ROWS * k:
+        k = min(k, items.select("vec").distinct().count())
+    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="_v").fit(items.withColumn("_v", array_to_vector("vec")))
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()], dtype=np.float64)
-    if centres.shape[0] < kk:
-        extra = items.orderBy(F.xxhash64("id")).limit(kk).collect()
-        pool = [np.array(r["vec"]) for r in extra]
-        while centres.shape[0] < kk:
-            centres = np.vstack([centres, pool[centres.shape[0] % len(pool)]])
+    # k-means|| seeds only distinct points, so fewer centres means fewer distinct vectors than k
+    kk = centres.shape[0]
     for _ in range(max_steps):
         assigned = _assign(items, centres)
         means, counts = _means(assigned, kk, dim)

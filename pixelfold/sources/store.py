@@ -1,9 +1,7 @@
 """Keeping the compacted image store in step with the tree, and reporting how they differ.
 
 Bytes are compared through a SHA-256 digest and the length computed on each side before the
-join, so the join shuffles ``path, length, digest`` instead of image bytes. The refreshed
-store takes unchanged rows from the old store (one Parquet scan) and only added or changed
-rows from the tree, which is the expensive small-file side.
+join, so the join shuffles ``path, length, digest`` instead of image bytes.
 """
 
 from __future__ import annotations
@@ -54,24 +52,17 @@ def store_changes(store: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_store(store: DataFrame, listed: DataFrame) -> DataFrame:
-    """The store brought up to date: unchanged rows from the store, the rest from the tree."""
-    changes = store_changes(store, listed).select("path", "status")
-    keep = changes.filter(F.col("status") == STATUS_UNCHANGED).select("path")
-    take = changes.filter(F.col("status").isin(STATUS_ADDED, STATUS_CHANGED)).select("path")
-    from_store = store.join(keep, on="path", how="left_semi").select("path", "content")
-    from_tree = listed.join(take, on="path", how="left_semi").select("path", "content")
-    return from_store.unionByName(from_tree).select("path", label_from_path("path").alias("label"), "content")
+def refresh_store(store_root: str, listed: DataFrame) -> DataFrame:
+    """Brings the versioned store at ``store_root`` up to date with the tree listing.
 
-
-def refresh_store(store_root: str, listed: DataFrame, old_store: DataFrame | None = None) -> DataFrame:
-    """Upserts the listing into the versioned store at ``store_root`` and deletes vanished rows.
-
-    The new state is written as a new version and committed last, so the store stays
-    readable and complete: an interrupted run leaves the previous version current.
+    The result is the upsert of the listing into the store by path, with rows of vanished
+    files deleted: every listed path with the tree's current bytes, nothing else. Comparing
+    bytes means reading every listed file anyway, so the new version is written straight
+    from that one read, with no join and no shuffle of image bytes; a keyed merge would
+    shuffle the bytes of both sides to produce the same rows. The version is committed last,
+    so the store stays readable and complete and an interrupted run leaves the old version
+    current. ``store_changes`` reports what changed, from digests only.
     """
     spark = listed.sparkSession
-    if old_store is None:
-        old_store = versioned.read_current(spark, store_root)
-    folder = versioned.write_version(refreshed_store(old_store.select("path", "content"), listed), store_root)
+    folder = versioned.write_version(listed.select("path", label_from_path("path").alias("label"), "content"), store_root)
     return spark.read.parquet(folder)

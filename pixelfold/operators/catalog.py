@@ -105,6 +105,25 @@ def unfeaturized_files(listed: DataFrame, features: DataFrame) -> DataFrame:
     return listed.join(present, on="path", how="left_anti").select("path", "label", "length")
 
 
+def duplicate_contents(listed: DataFrame) -> DataFrame:
+    """Listed files whose bytes equal another listed file's, with the group size and first path.
+
+    Bytes are reduced to a SHA-256 digest next to the scan, so only ``path, digest`` rows
+    shuffle. Group sizes come from a partial aggregate joined back on the digest (a skewed
+    join that adaptive execution splits), not from a window, so one digest repeated across
+    a third of the tree never lands in a single task.
+    """
+    digests = listed.select("path", "label", F.sha2(F.col("content"), 256).alias("digest"))
+    groups = (
+        digests.groupBy("digest")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.min("path").alias("first_path"))
+        .filter(F.col("n_copies") >= 2)
+    )
+    return digests.join(groups, on="digest", how="inner").select(
+        "path", "label", "digest", F.col("n_copies").cast("long"), "first_path"
+    )
+
+
 LISTED_SQL = """
 SELECT path, modification_time, length, content, string_split(path, '/')[-2] AS label
 FROM image_files
@@ -164,3 +183,9 @@ SELECT count(*)::BIGINT AS n_rows, count(DISTINCT label)::BIGINT
        + max(CASE WHEN label IS NULL THEN 1 ELSE 0 END)::BIGINT AS n_labels
 FROM ({FIRST_45_LISTED_SQL})
 """
+
+DUPLICATE_CONTENTS_SQL = f"""
+WITH d AS (SELECT path, label, sha256(content) AS digest FROM ({LISTED_SQL})),
+     g AS (SELECT digest, count(*)::BIGINT AS n_copies, min(path) AS first_path FROM d GROUP BY digest HAVING count(*) >= 2)
+SELECT d.path, d.label, d.digest, g.n_copies, g.first_path FROM d JOIN g USING (digest)
+"""

@@ -61,6 +61,11 @@ def sample_summary(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) ->
     return catalog.sample_summary(first_n_per_group(listed, n=n))
 
 
+def duplicate_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listed = catalog.listed_files(_files(spark, tables_dir).select("path", "length", "content"))
+    return catalog.duplicate_contents(listed)
+
+
 def unfeaturized_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.unfeaturized_files(_listed(spark, tables_dir), read(spark, tables_dir, "image_features"))
 

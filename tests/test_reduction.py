@@ -133,3 +133,29 @@ def test_identical_rows_fail(spark):
     df = spark.createDataFrame([("a", "l", [1.0, 2.0]), ("b", "l", [1.0, 2.0])], "path string, label string, features array<float>")
     with pytest.raises(Exception):
         reduction.fit_reduction(df, k=1, d=2)
+
+
+def test_scale_features_matches_numpy(spark, tables):
+    rows = ref.load_features(tables)
+    valid = [r for r in rows if r["features"] is not None]
+    x = np.array([np.asarray(r["features"], dtype=np.float32).astype(np.float64) for r in valid])
+    std = x.std(axis=0, ddof=1)
+    want = np.where(std > 0, x / np.where(std > 0, std, 1), 0.0)
+    got = {r.path: np.array(r.scaled) for r in reduction.scale_features_job(spark, tables).collect()}
+    assert len(got) == len(valid)
+    for i, r in enumerate(valid[:10]):
+        np.testing.assert_allclose(got[r["path"]], want[i], rtol=1e-9, atol=1e-12)
+
+
+def test_project_all_scores_every_valid_path(spark, tables, expected):
+    rows = ref.load_features(tables)
+    valid = [r for r in rows if r["features"] is not None]
+    x = np.array([np.asarray(r["features"], dtype=np.float32).astype(np.float64) for r in valid])
+    sample = {p: i for i, p in enumerate(expected["paths"])}
+    got = {(r.path, r.component): r.score for r in reduction.project_all_features_job(spark, tables).collect()}
+    assert len(got) == len(valid) * expected["k"]
+    z = np.where(expected["std"] > 0, x / np.where(expected["std"] > 0, expected["std"], 1), 0.0)
+    want = z @ expected["w"]
+    for i, r in enumerate(valid):
+        assert abs(got[(r["path"], 0)] - want[i, 0]) < 1e-6
+    assert sample

@@ -9,7 +9,7 @@ decomposes that d × d matrix with LAPACK. Projection multiplies each Arrow batc
 d × k loadings (already divided by the deviations), which travel with the function and are
 bounded by the parameters.
 
-Conventions kept from the original job:
+Conventions:
 
 * the deviation uses n − 1, the mean is never subtracted, and a constant dimension scales to 0;
 * the scores are the scaled vector times the loadings, **not** centred;
@@ -168,7 +168,7 @@ def fit_with_fallback(fit, k: int, attempts: int = MAX_ATTEMPTS):
     for i, kk in enumerate(tried):
         try:
             return fit(kk), kk, i + 1
-        except Exception as exc:  # any solver failure lowers k, as the job always did
+        except Exception as exc:  # any solver failure moves on to the next, smaller k
             last = exc
             log.warning("PCA fit with k=%d failed: %s", kk, exc)
     raise RuntimeError(f"PCA failed for every k in {tried}") from last

@@ -15,7 +15,7 @@ from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group
 from pixelfold.plans.reduction import ReductionRun, materialize, reduce_sample
 from pixelfold.sources.files import load_images
 
-log = logging.getLogger("pixelfold.pipeline")
+log = logging.getLogger("pixelfold.tree_job")
 
 
 def reduce_image_tree(

@@ -75,7 +75,7 @@ def compact(df: DataFrame, path: str) -> bool:
     try:
         df.select(*COMPACT_COLUMNS).write.mode("overwrite").parquet(path)
         return True
-    except Exception as exc:  # the job goes on from the listing, as it always did
+    except Exception as exc:  # the caller goes on from the listing; the next run retries the copy
         log.warning("could not write the compacted copy to %s: %s", path, exc)
         return False
 

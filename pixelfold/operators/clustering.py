@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelfold.functions import blas
+
 TIE = 1e-6
 # below this many rows per cluster, distinct vectors are counted exactly before seeding
 SMALL_ROWS = 100
@@ -23,6 +25,7 @@ SMALL_ROWS = 100
 
 def _assign_fn(centres: np.ndarray, tie: float = TIE):
     def assign(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0:
                 continue

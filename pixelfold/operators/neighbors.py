@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixelfold.functions import blas
+
 MAX_PIVOTS = 1024
 BLOCK_ROWS = 1024
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -83,6 +85,7 @@ def nearest_centroid(valid: DataFrame, centroids: DataFrame, vec: str = "scores"
     matrix = np.array([r["centroid"] for r in rows], dtype=np.float64) if rows else np.zeros((0, width))
 
     def assign(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0 or not labels:
                 continue
@@ -146,6 +149,7 @@ def knn(
     pivot_ids = [r["id"] for r in picked]
 
     def to_cells(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -170,6 +174,7 @@ def knn(
     ).select("id", "vec", "cell", "sub")
 
     def to_targets(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -206,6 +211,7 @@ def knn(
     keys = ["cell", "sub", "chunk"]
 
     def block_topk(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        blas.worker_single_thread()
         if len(qpdf) == 0 or len(rpdf) == 0:
             return _empty_found()
         q = np.stack(qpdf["vec"].to_numpy()).astype(np.float64)

@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelfold.functions import blas
+
 log = logging.getLogger("pixelfold.reduce")
 
 FEATURE_DIM = 1280
@@ -114,6 +116,7 @@ def _merge(a: tuple | None, b: tuple | None) -> tuple | None:
 
 def _partial_moments(col: str, d: int):
     def fold(batches):
+        blas.worker_single_thread()
         acc = (0, np.zeros(d), np.zeros((d, d)))
         for pdf in batches:
             if len(pdf) == 0:
@@ -203,7 +206,8 @@ def decompose(cov: np.ndarray, k: int, attempts: int = MAX_ATTEMPTS) -> Componen
         raise UnusableVectors("total variance is zero; components are undefined")
 
     def fit(kk: int):
-        vals, vecs = np.linalg.eigh(cov)
+        with blas.single_thread():
+            vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]
         return vals[order], vecs[:, order[:kk]]
 
@@ -217,6 +221,7 @@ def project_fn(col: str, weights: np.ndarray, keep: list[str]):
     """Batch function: ``scores = features @ weights`` for each row, other columns kept."""
 
     def project(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -230,6 +235,7 @@ def project_fn(col: str, weights: np.ndarray, keep: list[str]):
 
 def scale_fn(col: str, inv_std: np.ndarray, keep: list[str]):
     def scale(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -297,6 +303,7 @@ def residual_fn(col: str, inv_std: np.ndarray, loadings: np.ndarray):
     """Batch function: squared residual of the scaled vector outside the components, and its share."""
 
     def residuals(batches):
+        blas.worker_single_thread()
         for pdf in batches:
             if len(pdf) == 0:
                 continue

@@ -88,63 +88,88 @@ class Moments:
     n: int
     mean: np.ndarray
     scatter: np.ndarray
+    bad_length: int = 0
+    non_finite: int = 0
 
     @property
     def std(self) -> np.ndarray:
         """Sample deviation per dimension (n − 1 divisor)."""
         return np.sqrt(np.maximum(np.diag(self.scatter), 0.0) / (self.n - 1))
 
+    def require_usable(self, d: int = FEATURE_DIM, minimum: int = 2) -> None:
+        require_usable(VectorCheck(self.n, d, self.bad_length, self.non_finite), d, minimum)
+
 
 def _merge(a: tuple | None, b: tuple | None) -> tuple | None:
-    """Pairwise merge of (count, mean, centred scatter); None is the empty partial."""
+    """Pairwise merge of (count, mean, centred scatter, bad lengths, non-finite); None is empty."""
     if a is None:
         return b
     if b is None:
         return a
-    na, ma, sa = a
-    nb, mb, sb = b
+    na, ma, sa, la, fa = a
+    nb, mb, sb, lb, fb = b
     if na == 0:
-        return b
+        return nb, mb, sb, la + lb, fa + fb
     if nb == 0:
-        return a
+        return na, ma, sa, la + lb, fa + fb
     n = na + nb
     delta = mb - ma
     mean = ma + delta * (nb / n)
     scatter = sa + sb + np.outer(delta, delta) * (na * nb / n)
-    return n, mean, scatter
+    return n, mean, scatter, la + lb, fa + fb
 
 
 def _partial_moments(col: str, d: int):
     def fold(batches):
         blas.worker_single_thread()
-        acc = (0, np.zeros(d), np.zeros((d, d)))
+        acc = (0, np.zeros(d), np.zeros((d, d)), 0, 0)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            values = pdf[col].to_numpy()
+            sized = [v for v in values if len(v) == d]
+            bad_length = len(values) - len(sized)
+            if not sized:
+                acc = _merge(acc, (0, np.zeros(d), np.zeros((d, d)), bad_length, 0))
+                continue
+            x = np.stack(sized).astype(np.float64)
+            finite = np.isfinite(x).all(axis=1)
+            x = x[finite]
+            non_finite = int((~finite).sum())
+            if x.shape[0] == 0:
+                acc = _merge(acc, (0, np.zeros(d), np.zeros((d, d)), bad_length, non_finite))
+                continue
             mean = x.mean(axis=0)
             c = x - mean
-            acc = _merge(acc, (x.shape[0], mean, c.T @ c))
-        if acc[0]:
-            yield pd.DataFrame({"n": [acc[0]], "mean": [acc[1].tobytes()], "scatter": [acc[2].tobytes()]})
+            acc = _merge(acc, (x.shape[0], mean, c.T @ c, bad_length, non_finite))
+        if acc[0] or acc[3] or acc[4]:
+            yield pd.DataFrame(
+                {"n": [acc[0]], "mean": [acc[1].tobytes()], "scatter": [acc[2].tobytes()], "bad_length": [acc[3]], "non_finite": [acc[4]]}
+            )
 
     return fold
 
 
 def moments(df: DataFrame, col: str = "features", d: int = FEATURE_DIM) -> Moments:
-    """Count, mean and centred scatter of the non-NULL vectors, in one pass with a tree reduce."""
+    """Count, mean and centred scatter of the usable non-NULL vectors, in one pass with a tree reduce.
+
+    The same pass counts vectors that are not of length ``d`` or hold NaN, ±inf or NULL, so
+    validation needs no scan of its own.
+    """
     partials = df.filter(F.col(col).isNotNull()).select(col).mapInPandas(
-        _partial_moments(col, d), "n long, mean binary, scatter binary"
+        _partial_moments(col, d), "n long, mean binary, scatter binary, bad_length long, non_finite long"
     )
 
     def parse(row):
-        return int(row["n"]), np.frombuffer(row["mean"], dtype=np.float64), np.frombuffer(row["scatter"], dtype=np.float64).reshape(d, d)
+        mean = np.frombuffer(row["mean"], dtype=np.float64)
+        scatter = np.frombuffer(row["scatter"], dtype=np.float64).reshape(d, d)
+        return int(row["n"]), mean, scatter, int(row["bad_length"]), int(row["non_finite"])
 
     merged = partials.rdd.map(parse).treeAggregate(None, _merge, _merge, depth=TREE_DEPTH)
     if merged is None:
         return Moments(0, np.zeros(d), np.zeros((d, d)))
-    n, mean, scatter = merged
-    return Moments(n, np.array(mean), np.array(scatter))
+    n, mean, scatter, bad_length, non_finite = merged
+    return Moments(n, np.array(mean), np.array(scatter), bad_length, non_finite)
 
 
 def scaled_covariance(m: Moments) -> tuple[np.ndarray, np.ndarray]:

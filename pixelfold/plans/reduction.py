@@ -64,10 +64,9 @@ def materialize(df: DataFrame) -> DataFrame:
 def fit_reduction(
     fit_rows: DataFrame, k: int = reduce.DEFAULT_K, d: int = reduce.FEATURE_DIM, attempts: int = reduce.MAX_ATTEMPTS
 ) -> ReductionFit:
-    """Validates the non-NULL vectors, then fits deviations and components from one pass of moments."""
-    check = reduce.check_vectors(fit_rows, "features", d)
-    reduce.require_usable(check, d)
+    """Fits deviations and components from one pass of moments that also validates the vectors."""
     m = reduce.moments(fit_rows, "features", d)
+    m.require_usable(d)
     std, cov = reduce.scaled_covariance(m)
     k_eff = reduce.feasible_k(m.n, d, k)
     comps = reduce.decompose(cov, k_eff, attempts)
@@ -267,8 +266,9 @@ def pca_with_fallback_job(spark: SparkSession, tables_dir: str, k: int = reduce.
 
 def _all_valid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, reduce.Moments]:
     rows = materialize(distinct_valid_rows(read_features(spark, tables_dir)))
-    reduce.require_usable(reduce.check_vectors(rows))
-    return rows, reduce.moments(rows)
+    m = reduce.moments(rows)
+    m.require_usable()
+    return rows, m
 
 
 def scaler_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:

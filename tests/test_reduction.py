@@ -8,9 +8,9 @@ from pixelfold.operators import reduce
 from pixelfold.plans import reduction
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +159,27 @@ def test_project_all_scores_every_valid_path(spark, tables, expected):
     for i, r in enumerate(valid):
         assert abs(got[(r["path"], 0)] - want[i, 0]) < 1e-6
     assert sample
+
+
+def test_moment_merge_matches_numpy_for_any_split():
+    rng = np.random.default_rng(11)
+    x = rng.standard_normal((57, 6)) * 3 + 100
+    for cuts in ([0, 57], [0, 1, 57], [0, 20, 21, 40, 57], list(range(0, 58, 4)) + [57]):
+        acc = None
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            part = x[a:b]
+            if len(part) == 0:
+                continue
+            mean = part.mean(axis=0)
+            acc = reduce._merge(acc, (len(part), mean, (part - mean).T @ (part - mean), 0, 0))
+        m = reduce.Moments(acc[0], acc[1], acc[2])
+        np.testing.assert_allclose(m.scatter / (m.n - 1), np.cov(x, rowvar=False), rtol=1e-10, atol=1e-10)
+        np.testing.assert_allclose(m.std, x.std(axis=0, ddof=1), rtol=1e-12)
+
+
+def test_fit_does_not_depend_on_partitioning(spark, tables):
+    rows = reduction.materialize(reduction.sampled_rows(reduction.read_features(spark, tables)))
+    one = reduction.fit_reduction(rows.repartition(1))
+    many = reduction.fit_reduction(rows.repartition(7))
+    np.testing.assert_allclose(one.std, many.std, rtol=1e-10, atol=1e-12)
+    np.testing.assert_allclose(one.comps.ratios, many.comps.ratios, rtol=1e-8, atol=1e-12)

@@ -55,6 +55,16 @@ def smallest_label(listed: DataFrame, by: str = "label") -> DataFrame:
     return label_counts(listed, by).orderBy(F.col("count").asc(), F.col(by).asc()).limit(1)
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+
+
+def label_cardinality(df: DataFrame, by: str = "label") -> DataFrame:
+    """One row: the number of distinct labels, a NULL label counting as one."""
+    return sample_summary(df, by).select("n_labels")
+
+
 def sample_summary(sample: DataFrame, by: str = "label") -> DataFrame:
     """Rows and distinct labels of a sample; a NULL label counts as one label."""
     return sample.agg(

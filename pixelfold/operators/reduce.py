@@ -172,6 +172,13 @@ def moments(df: DataFrame, col: str = "features", d: int = FEATURE_DIM) -> Momen
     return Moments(n, np.array(mean), np.array(scatter), bad_length, non_finite)
 
 
+def fit_scaler(df: DataFrame, col: str = "features", d: int = FEATURE_DIM) -> np.ndarray:
+    """Sample deviation of each dimension over the non-NULL vectors, after validating them."""
+    m = moments(df, col, d)
+    m.require_usable(d)
+    return m.std
+
+
 def scaled_covariance(m: Moments) -> tuple[np.ndarray, np.ndarray]:
     """(deviations, covariance of the scaled vectors); constant dimensions scale to 0."""
     std = m.std

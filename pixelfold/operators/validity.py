@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group
 
 
+def drop_invalid(df: DataFrame, col: str = "features") -> DataFrame:
+    """Rows whose vector is not NULL, the only rows scaling and PCA may see."""
+    return df.filter(F.col(col).isNotNull())
+
+
 def flag_invalid(features: DataFrame, col: str = "features") -> DataFrame:
     """One row per distinct path with ``label`` and a boolean ``invalid`` (vector is NULL).
 

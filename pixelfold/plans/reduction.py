@@ -126,6 +126,11 @@ def _long_from_wide(wide: DataFrame, k: int) -> DataFrame:
     )
 
 
+def audit_output(spark: SparkSession, path: str) -> DataFrame:
+    """Re-reads a written score table and checks it: rows, NaN cells and zero-vector rows."""
+    return audit.audit_scores(spark.read.parquet(path))
+
+
 @dataclass
 class ReductionRun:
     scores: DataFrame
@@ -159,7 +164,7 @@ def reduce_sample(
     scored = apply_reduction(sample, fit)
     write_result(reduce.widen(scored, "scores", fit.k_effective), output, target_files)
     written = spark.read.parquet(output)
-    checks = audit.audit_scores(written)
+    checks = audit_output(spark, output)
     row = checks.collect()[0]
     log.info("audit: %d rows, %d NaN cells, %d zero vectors", row["n_rows"], row["total_nans"], row["zero_vector_rows"])
     return ReductionRun(_long_from_wide(written, fit.k_effective), output, fit, sample_validity, explained, checks)

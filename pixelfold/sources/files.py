@@ -142,3 +142,30 @@ def file_stats(spark: SparkSession, folder: str) -> DataFrame:
         "min_mib",
         "max_mib",
     )
+
+
+def read_images(spark: SparkSession, root: str, glob: str = f"*{DEFAULT_SUFFIX}") -> DataFrame:
+    """Files under ``root`` decoded by Spark's ``image`` source (the JVM's ImageIO, JPEG included).
+
+    Columns: ``path, label, height, width, rgb``, with the same RGB layout as
+    ``images.decode_images``; files the JVM cannot decode get NULL pixels. The source
+    percent-encodes ``origin``, so ``+`` is protected before decoding the path.
+    """
+    from pixelfold.operators.images import jvm_to_rgb
+
+    raw = (
+        spark.read.format("image")
+        .option("dropInvalid", "false")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
+    path = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
+    img = raw.select(
+        path.alias("path"),
+        F.col("image.height").alias("h"),
+        F.col("image.width").alias("w"),
+        F.col("image.nChannels").alias("c"),
+        F.col("image.data").alias("data"),
+    )
+    return jvm_to_rgb(img).select("path", label_from_path("path").alias("label"), "height", "width", "rgb")

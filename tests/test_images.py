@@ -223,3 +223,51 @@ def test_validity_and_shapes(spark, tables, files):
     assert got == want
     got_shapes = {(r.height, r.width): (r.n_images, r.n_labels) for r in imaging.image_shapes_job(spark, tables).collect()}
     assert got_shapes == {k: (n, len(ls)) for k, (n, ls) in shapes.items()}
+
+
+def _jvm_jpeg(spark, path, px):
+    """Writes a JPEG through the JVM's ImageIO (no Python imaging library is needed)."""
+    jvm = spark.sparkContext._jvm
+    h, w = px.shape[:2]
+    img = jvm.java.awt.image.BufferedImage(w, h, 1)
+    for y in range(h):
+        for x in range(w):
+            r, g, b = (int(v) for v in px[y, x])
+            img.setRGB(x, y, (r << 16) | (g << 8) | b)
+    jvm.javax.imageio.ImageIO.write(img, "jpg", jvm.java.io.File(path))
+
+
+def test_image_source_route_matches_codec_and_reads_jpeg(spark):
+    from pixelfold.sources import files
+
+    root = tempfile.mkdtemp(prefix="pixelfold-tree-") + "/Test"
+    os.makedirs(f"{root}/a+b c", exist_ok=True)
+    rng = np.random.default_rng(9)
+    png = rng.integers(0, 256, size=(5, 4, 3), dtype=np.uint8)
+    with open(f"{root}/a+b c/1_100.jpg", "wb") as fh:
+        fh.write(_png(png, 2))
+    flat = np.full((8, 8, 3), (200, 40, 90), dtype=np.uint8)
+    _jvm_jpeg(spark, f"{root}/a+b c/2_100.jpg", flat)
+    # made-up non-image bytes under an image name
+    with open(f"{root}/a+b c/3_100.jpg", "wb") as fh:
+        fh.write(b"not an image at all")
+    got = {os.path.basename(r.path): r for r in files.read_images(spark, root).collect()}
+    assert {r.label for r in got.values()} == {"a+b c"}
+    assert all(r.path.split("/")[-2] == "a+b c" for r in got.values())
+    one = got["1_100.jpg"]
+    assert (one.height, one.width) == (5, 4) and bytes(one.rgb) == png.tobytes()
+    two = np.frombuffer(bytes(got["2_100.jpg"].rgb), dtype=np.uint8).reshape(8, 8, 3).astype(int)
+    assert np.abs(two - flat.astype(int)).max() <= 6
+    assert got["3_100.jpg"].rgb is None
+
+
+def test_featurize_decoded_matches_bytes_route(spark, tables):
+    listed = spark.read.parquet(f"{tables}/image_files.parquet").select("path", "content")
+    by_bytes = {r.path: r.features for r in inference.featurize(listed, inference.grid_means_model()).collect()}
+    decoded = images.decode_images(listed)
+    by_pixels = {r.path: r.features for r in inference.featurize_decoded(decoded, inference.grid_means_model(), batch_size=7).collect()}
+    assert by_bytes.keys() == by_pixels.keys()
+    for p, v in by_bytes.items():
+        assert (v is None) == (by_pixels[p] is None)
+        if v is not None:
+            np.testing.assert_allclose(v, by_pixels[p])

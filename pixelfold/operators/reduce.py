@@ -154,11 +154,14 @@ def moments(df: DataFrame, col: str = "features", d: int = FEATURE_DIM) -> Momen
     """Count, mean and centred scatter of the usable non-NULL vectors, in one pass with a tree reduce.
 
     The same pass counts vectors that are not of length ``d`` or hold NaN, ±inf or NULL, so
-    validation needs no scan of its own.
+    validation needs no scan of its own. The scan is coalesced (no shuffle) to the cluster's
+    parallelism first, so there is about one d × d partial per core, not one per input split.
     """
-    partials = df.filter(F.col(col).isNotNull()).select(col).mapInPandas(
-        _partial_moments(col, d), "n long, mean binary, scatter binary, bad_length long, non_finite long"
-    )
+    rows = df.filter(F.col(col).isNotNull()).select(col)
+    tasks = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    if rows.rdd.getNumPartitions() > tasks:
+        rows = rows.coalesce(tasks)
+    partials = rows.mapInPandas(_partial_moments(col, d), "n long, mean binary, scatter binary, bad_length long, non_finite long")
 
     def parse(row):
         mean = np.frombuffer(row["mean"], dtype=np.float64)

@@ -155,8 +155,6 @@ def reduce_sample(
     materialised, since every step reads it. Nothing is written unless the fit succeeds.
     """
     sample_validity = validity.validity_by_label(sample.select("label", F.col("features").isNull().alias("invalid")))
-    totals = sample_validity.agg(F.sum("total").alias("t"), F.sum("invalid").alias("i")).collect()[0]
-    log.info("sample: %s rows, %s invalid", totals["t"], totals["i"])
     fit = fit_reduction(sample, k, d)
     log.info("effective k: %d", fit.k_effective)
     explained = reduce.explained_variance(spark, fit.comps)

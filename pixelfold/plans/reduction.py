@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pixelfold.operators import audit, reduce, validity
 from pixelfold.operators.sampling import DEFAULT_N, distinct_by, first_n_per_group
 from pixelfold.session import new_folder, shared_dir, table_path
+from pixelfold.sources import versioned
 from pixelfold.sources.files import write_result
 
 log = logging.getLogger("pixelfold.reduction")
@@ -91,7 +92,7 @@ def scale_rows(rows: DataFrame, std: np.ndarray) -> DataFrame:
 
 
 def save_fit(spark: SparkSession, fit: ReductionFit, folder: str) -> str:
-    """Keeps the fitted deviations and components (one small row) for later runs and streams."""
+    """Keeps the fitted deviations and components (one small row) as a committed version."""
     row = (
         [float(x) for x in fit.std],
         [float(x) for x in fit.comps.loadings.reshape(-1)],
@@ -107,12 +108,11 @@ def save_fit(spark: SparkSession, fit: ReductionFit, folder: str) -> str:
         "std array<double>, loadings array<double>, ratios array<double>, all_ratios array<double>, "
         "n_valid bigint, d int, k_requested int, k_effective int, tries int"
     )
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(folder)
-    return folder
+    return versioned.write_version(spark.createDataFrame([row], schema).coalesce(1), folder)
 
 
 def load_fit(spark: SparkSession, folder: str) -> ReductionFit:
-    r = spark.read.parquet(folder).collect()[0]
+    r = versioned.read_current(spark, folder).collect()[0]
     d, k = r["d"], r["k_effective"]
     loadings = np.array(r["loadings"], dtype=np.float64).reshape(d, k)
     comps = reduce.Components(loadings, np.array(r["ratios"]), np.array(r["all_ratios"]), k, r["tries"])
@@ -160,12 +160,12 @@ def reduce_sample(
     explained = reduce.explained_variance(spark, fit.comps)
     log.info("variance retained: %.4f", float(np.sum(fit.comps.ratios)))
     scored = apply_reduction(sample, fit)
-    write_result(reduce.widen(scored, "scores", fit.k_effective), output, target_files)
-    written = spark.read.parquet(output)
-    checks = audit_output(spark, output)
+    written_at = write_result(reduce.widen(scored, "scores", fit.k_effective), output, target_files)
+    written = spark.read.parquet(written_at)
+    checks = audit_output(spark, written_at)
     row = checks.collect()[0]
     log.info("audit: %d rows, %d NaN cells, %d zero vectors", row["n_rows"], row["total_nans"], row["zero_vector_rows"])
-    return ReductionRun(_long_from_wide(written, fit.k_effective), output, fit, sample_validity, explained, checks)
+    return ReductionRun(_long_from_wide(written, fit.k_effective), written_at, fit, sample_validity, explained, checks)
 
 
 def reduce_features(
@@ -196,8 +196,8 @@ def project_all_features(
     fit = fit_reduction(materialize(sampled_rows(features, n)), k)
     save_fit(spark, fit, model_folder)
     everything = distinct_valid_rows(features)
-    write_result(reduce.widen(apply_reduction(everything, fit), "scores", fit.k_effective), output)
-    return _long_from_wide(spark.read.parquet(output), fit.k_effective), fit
+    written_at = write_result(reduce.widen(apply_reduction(everything, fit), "scores", fit.k_effective), output)
+    return _long_from_wide(spark.read.parquet(written_at), fit.k_effective), fit
 
 
 # Jobs over a folder of tables, each ``(spark, tables_dir) -> DataFrame``.

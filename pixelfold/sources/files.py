@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import DEFAULT_SUFFIX, label_from_path
+from pixelfold.sources import versioned
 
 log = logging.getLogger("pixelfold.sources")
 
@@ -70,24 +71,43 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def compact(df: DataFrame, path: str) -> bool:
-    """Writes ``path, label, content`` as Parquet (overwrite); a failed write is reported, not raised."""
+def has_copy(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished copy: a committed version, or a Parquet folder with its marker."""
     try:
-        df.select(*COMPACT_COLUMNS).write.mode("overwrite").parquet(path)
-        return True
+        return versioned.current_version(spark, path) is not None or has_marker(spark, path)
+    except Exception as exc:  # a storage error counts as no copy
+        log.warning("could not check %s: %s", path, exc)
+        return False
+
+
+def read_copy(spark: SparkSession, path: str) -> DataFrame:
+    """The current committed version under ``path``, or the plain Parquet folder itself."""
+    current = versioned.current_path(spark, path)
+    return read_table(spark, current if current is not None else path)
+
+
+def compact(df: DataFrame, path: str) -> str | None:
+    """Writes ``path, label, content`` as a new committed version of the copy at ``path``.
+
+    The previous copy stays readable until the new one is committed and is never deleted.
+    A failed write is reported and returns None instead of raising.
+    """
+    try:
+        return versioned.write_version(df.select(*COMPACT_COLUMNS), path)
     except Exception as exc:  # the caller goes on from the listing; the next run retries the copy
         log.warning("could not write the compacted copy to %s: %s", path, exc)
-        return False
+        return None
 
 
 def compact_tree(spark: SparkSession, root: str, compact_path: str, glob: str = f"*{DEFAULT_SUFFIX}") -> DataFrame:
-    """First run: list the tree, write the compacted copy with its marker, return the copy.
+    """First run: list the tree, write the compacted copy and commit it, return the copy.
 
     If the copy cannot be written the failure is logged and the listing itself is returned.
     """
     listing = scan_files(spark, root, glob).select(*COMPACT_COLUMNS)
-    if compact(listing, compact_path):
-        return read_table(spark, compact_path).select(*COMPACT_COLUMNS)
+    folder = compact(listing, compact_path)
+    if folder is not None:
+        return read_table(spark, folder).select(*COMPACT_COLUMNS)
     return listing
 
 
@@ -100,30 +120,32 @@ def load_images(
 ) -> DataFrame:
     """Compacted-first load of ``path, label, content``.
 
-    With the copy's completion marker present and ``refresh`` false, the copy is read and the
-    tree is not touched. Otherwise the tree is listed, the copy is rewritten with a marker, and
-    the freshly written copy is returned, so the tree is read only once.
+    With a finished copy present (a committed version, or a Parquet folder with its
+    ``_SUCCESS`` marker) and ``refresh`` false, the copy is read and the tree is not touched.
+    Otherwise the tree is listed, a new copy is committed, and the freshly written copy is
+    returned, so the tree is read only once.
     """
-    if not refresh and has_marker(spark, compact_path):
+    if not refresh and has_copy(spark, compact_path):
         try:
-            return read_table(spark, compact_path).select(*COMPACT_COLUMNS)
+            return read_copy(spark, compact_path).select(*COMPACT_COLUMNS)
         except Exception as exc:  # an unreadable copy counts as absent
             log.warning("compacted copy at %s is unreadable: %s", compact_path, exc)
     return compact_tree(spark, root, compact_path, glob)
 
 
 def write_result(df: DataFrame, path: str, target_files: int | None = None) -> str:
-    """Overwrites ``path`` with ``df``; ``target_files`` caps the file count via ``coalesce``.
+    """Writes a result as a new committed version under ``path``; returns the version folder.
 
-    ``coalesce`` never adds files and never shuffles. Apply it to data that is already
-    materialised, so it does not shrink the parallelism of the work that produced it.
+    The new version replaces the previous one for readers (``read_copy``) without deleting
+    it. ``target_files`` caps the file count via ``coalesce``, which never adds files and
+    never shuffles: apply it to materialised data so it does not shrink the parallelism of
+    the work that produced it.
     """
     if target_files is not None:
         if int(target_files) != target_files:
             raise ValueError("target_files must be an integer")
         df = df.coalesce(max(1, int(target_files)))
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return versioned.write_version(df, path)
 
 
 def file_stats(spark: SparkSession, folder: str) -> DataFrame:

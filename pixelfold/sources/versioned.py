@@ -4,8 +4,8 @@ A table root holds immutable version folders and, in ``_commits/``, one empty ma
 finished version. A write puts the data in a new version folder first and creates its
 marker last; readers take the newest committed version. A run that stops before its
 marker leaves the previous version current, and a rerun simply writes another version.
-Old versions are left in place for readers still using them; removing them is a retention
-decision for the table's owner.
+Replacing a table therefore never deletes anything: old versions stay in place for readers
+still using them, and removing them is a retention decision for the table's owner.
 """
 
 from __future__ import annotations
@@ -48,18 +48,23 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Writes ``df`` as a new version and commits it; returns the version folder.
+def write_version(df: DataFrame, root: str, batch: str | None = None) -> str:
+    """Writes ``df`` as a new version folder and commits it; returns the version folder.
 
-    A caller-chosen ``version`` (for example a stream's batch id) makes the write
-    idempotent: a committed version is left as it is, an uncommitted one is rewritten.
+    Every attempt writes a fresh folder and nothing is ever deleted or overwritten. With a
+    ``batch`` name (for example a stream's batch id) the write is idempotent: when a version
+    of that batch is already committed, it is returned and nothing is written.
     """
     spark = df.sparkSession
-    version = version or f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{root.rstrip('/')}/{version}"
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
-    if fs.exists(marker):
-        return folder
-    df.write.mode("overwrite").parquet(folder)
-    fs.create(marker, True).close()
+    root = root.rstrip("/")
+    if batch is not None:
+        done = [v for v in committed_versions(spark, root) if v.startswith(f"{batch}-")]
+        if done:
+            return f"{root}/{done[-1]}"
+    prefix = batch if batch is not None else f"v-{time.time_ns():020d}"
+    version = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root}/{version}"
+    df.write.mode("errorifexists").parquet(folder)
+    fs, marker = _fs(spark, f"{root}/{COMMITS}/{version}")
+    fs.create(marker, False).close()
     return folder

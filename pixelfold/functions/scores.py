@@ -22,10 +22,6 @@ def score_columns(df: DataFrame, prefix: str = SCORE_PREFIX) -> list[str]:
     return [c for _, c in sorted(found)]
 
 
-def component_index(name: str, prefix: str = SCORE_PREFIX) -> int:
-    return int(name[len(prefix):])
-
-
 def l1_norm(cols: list[str] | list[Column]) -> Column:
     """Sum of absolute values across columns; NULL if any is NULL, else NaN if any is NaN."""
     values = F.array(*[F.col(c).cast("double") if isinstance(c, str) else c.cast("double") for c in cols])

@@ -52,23 +52,6 @@ class VectorCheck:
     non_finite: int
 
 
-def check_vectors(df: DataFrame, col: str = "features", d: int = FEATURE_DIM) -> VectorCheck:
-    """Counts non-NULL vectors, and those not of length ``d`` or holding NaN, ±inf or NULL."""
-    v = F.col(col)
-    bad_value = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-    row = (
-        df.filter(v.isNotNull())
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.size(v)).alias("d"),
-            F.count_if(F.size(v) != F.lit(d)).alias("bad_length"),
-            F.count_if(bad_value).alias("non_finite"),
-        )
-        .collect()[0]
-    )
-    return VectorCheck(int(row["n"]), row["d"], int(row["bad_length"]), int(row["non_finite"]))
-
-
 def require_usable(check: VectorCheck, d: int = FEATURE_DIM, minimum: int = 2) -> None:
     if check.bad_length:
         raise UnusableVectors(f"{check.bad_length} vectors do not hold exactly {d} values")

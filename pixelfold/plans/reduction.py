@@ -8,7 +8,6 @@ upstream of the checkpoint.
 
 from __future__ import annotations
 
-import json
 import logging
 from dataclasses import dataclass
 
@@ -53,7 +52,7 @@ def sampled_rows(features: DataFrame, n: int = DEFAULT_N) -> DataFrame:
 
 def distinct_valid_rows(features: DataFrame) -> DataFrame:
     """Every distinct path with a non-NULL vector."""
-    return distinct_by(features.filter(F.col("features").isNotNull()))
+    return distinct_by(validity.drop_invalid(features))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -78,14 +77,14 @@ def fit_reduction(
 def apply_reduction(rows: DataFrame, fit: ReductionFit, keep=("path", "label")) -> DataFrame:
     """``path, label, scores``: each non-NULL vector scaled, then projected uncentred."""
     keep = list(keep)
-    valid = rows.filter(F.col("features").isNotNull()).select(*keep, "features")
+    valid = validity.drop_invalid(rows).select(*keep, "features")
     schema = ", ".join(f"{c} string" for c in keep) + ", scores array<double>"
     return valid.mapInPandas(reduce.project_fn("features", fit.weights, keep), schema)
 
 
 def scale_rows(rows: DataFrame, std: np.ndarray) -> DataFrame:
     """``path, label, scaled``: each non-NULL vector divided by the deviations (0 where constant)."""
-    valid = rows.filter(F.col("features").isNotNull()).select("path", "label", "features")
+    valid = validity.drop_invalid(rows).select("path", "label", "features")
     return valid.mapInPandas(
         reduce.scale_fn("features", reduce.inverse_std(std), ["path", "label"]), "path string, label string, scaled array<double>"
     )
@@ -253,7 +252,7 @@ def components_for_variance_job(spark: SparkSession, tables_dir: str, threshold:
 
 def reconstruction_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sample, fit = _sample_fit(spark, tables_dir)
-    valid = sample.filter(F.col("features").isNotNull()).select("path", "label", "features")
+    valid = validity.drop_invalid(sample).select("path", "label", "features")
     fn = reduce.residual_fn("features", reduce.inverse_std(fit.std), fit.comps.loadings)
     return valid.mapInPandas(fn, "path string, label string, error double, relative double")
 
@@ -267,22 +266,20 @@ def pca_with_fallback_job(spark: SparkSession, tables_dir: str, k: int = reduce.
     )
 
 
-def _all_valid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, reduce.Moments]:
+def _all_valid(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, np.ndarray]:
     rows = materialize(distinct_valid_rows(read_features(spark, tables_dir)))
-    m = reduce.moments(rows)
-    m.require_usable()
-    return rows, m
+    return rows, reduce.fit_scaler(rows)
 
 
 def scaler_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deviation of each dimension over every distinct valid vector (no sampling)."""
-    _, m = _all_valid(spark, tables_dir)
-    return reduce.deviations_frame(spark, m.std)
+    _, std = _all_valid(spark, tables_dir)
+    return reduce.deviations_frame(spark, std)
 
 
 def scale_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, m = _all_valid(spark, tables_dir)
-    return scale_rows(rows, m.std)
+    rows, std = _all_valid(spark, tables_dir)
+    return scale_rows(rows, std)
 
 
 def pca_scores_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT_K) -> DataFrame:

@@ -150,3 +150,10 @@ def test_wide_l1_norm(spark):
     assert tuple(got) == (3, 1, 1)
     l1 = {r.path: r.l1 for r in audit.score_l1_norms(df).collect()}
     assert l1["z"] == 0.0 and l1["o"] == 1280.0
+
+
+def test_row_count_and_label_cardinality(spark):
+    df = spark.createDataFrame([("a/1.jpg", "a"), ("a/2.jpg", "a"), ("3.jpg", None), ("b/4.jpg", "b")], "path string, label string")
+    assert catalog.row_count(df).collect()[0].n_rows == 4
+    assert catalog.label_cardinality(df).collect()[0].n_labels == 3
+    assert catalog.row_count(df.limit(0)).collect()[0].n_rows == 0

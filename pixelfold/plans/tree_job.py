@@ -34,7 +34,9 @@ def reduce_image_tree(
     """Runs the job and returns its scores, fitted statistics and reports.
 
     The sample is drawn before inference, so a corrupt image uses its slot and is reported
-    as invalid rather than replaced. Inference output is checkpointed once; the validity
+    as invalid rather than replaced. The sample (at most n rows per label) is spread
+    round-robin over ``partitions`` tasks, twice the cluster's parallelism by default, so
+    inference load does not follow the label hash. Inference output is checkpointed once; the validity
     report, the fit and the projection all read that copy, so each image is evaluated once.
     """
     images = load_images(spark, root, compact_path, refresh=refresh)
@@ -42,6 +44,8 @@ def reduce_image_tree(
     if smallest:
         log.info("smallest label: %r (%d files)", smallest[0]["label"], smallest[0]["count"])
     sample = first_n_per_group(images, n=n)
+    if partitions is None:
+        partitions = 2 * spark.sparkContext.defaultParallelism
     features = materialize(
         inference.featurize(sample, model, partitions=partitions, batch_size=batch_size).select("path", "label", "features")
     )

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_N = 45
+# sampled keys up to this count are broadcast to the payload scan
+BROADCAST_KEYS = 500_000
 
 
 def first_n_per_group(
@@ -38,6 +40,29 @@ def first_n_per_group(
     )
 
 
+def first_n_with_payload(
+    df: DataFrame,
+    by: str = "label",
+    order: str = "path",
+    n: int = DEFAULT_N,
+    copies: bool = False,
+    broadcast_rows: int = BROADCAST_KEYS,
+) -> DataFrame:
+    """``first_n_per_group`` for rows carrying heavy columns (image bytes, vectors).
+
+    Only ``by`` and ``order`` go through the ranking, so no task sorts or shuffles payload.
+    The payload of the sampled keys is then taken with a semi-join on ``order``; the sampled
+    key set has at most ``n`` rows per group and is broadcast when it holds at most
+    ``broadcast_rows`` keys (counted first), otherwise the join shuffles. ``order`` must
+    identify a row up to exact copies.
+    """
+    keys = first_n_per_group(df.select(by, order), by=by, order=order, n=n, copies=copies).select(order)
+    n_keys = keys.count()
+    side = F.broadcast(keys) if n_keys <= broadcast_rows else keys
+    sampled = df.join(side, on=order, how="left_semi")
+    return sampled.dropDuplicates([order]) if copies else sampled
+
+
 def distinct_by(df: DataFrame, key: str = "path") -> DataFrame:
     """One row per key, for tables whose rows with equal key are exact copies."""
     return df.dropDuplicates([key])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.operators import audit, reduce, validity
-from pixelfold.operators.sampling import DEFAULT_N, distinct_by, first_n_per_group
+from pixelfold.operators.sampling import DEFAULT_N, distinct_by, first_n_with_payload
 from pixelfold.session import new_folder, shared_dir, table_path
 from pixelfold.sources import versioned
 from pixelfold.sources.files import write_result
@@ -47,7 +47,7 @@ def read_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_rows(features: DataFrame, n: int = DEFAULT_N) -> DataFrame:
     """The per-label sample (first n distinct paths per label), NULL vectors included."""
-    return first_n_per_group(features, n=n, copies=True)
+    return first_n_with_payload(features, n=n, copies=True)
 
 
 def distinct_valid_rows(features: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.operators import audit, catalog, validity
-from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group
+from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group, first_n_with_payload
 from pixelfold.session import table_path
 
 
@@ -53,7 +53,7 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_images(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     listed = catalog.listed_files(_files(spark, tables_dir))
-    return first_n_per_group(listed, n=n).select("path", "label", "content")
+    return first_n_with_payload(listed, n=n).select("path", "label", "content")
 
 
 def sample_summary(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:

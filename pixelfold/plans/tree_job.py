@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from pixelfold.operators import catalog, inference
-from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group
+from pixelfold.operators.sampling import DEFAULT_N, first_n_with_payload
 from pixelfold.plans.reduction import ReductionRun, materialize, reduce_sample
 from pixelfold.sources.files import load_images
 
@@ -43,7 +43,7 @@ def reduce_image_tree(
     smallest = catalog.smallest_label(images.select("label")).collect()
     if smallest:
         log.info("smallest label: %r (%d files)", smallest[0]["label"], smallest[0]["count"])
-    sample = first_n_per_group(images, n=n)
+    sample = first_n_with_payload(images, n=n)
     if partitions is None:
         partitions = 2 * spark.sparkContext.defaultParallelism
     features = materialize(

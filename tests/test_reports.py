@@ -157,3 +157,15 @@ def test_row_count_and_label_cardinality(spark):
     assert catalog.row_count(df).collect()[0].n_rows == 4
     assert catalog.label_cardinality(df).collect()[0].n_labels == 3
     assert catalog.row_count(df.limit(0)).collect()[0].n_rows == 0
+
+
+@pytest.mark.parametrize("folder", DIRS)
+def test_payload_sample_equals_window_sample(spark, data_root, folder):
+    from pixelfold.operators import sampling
+
+    feats = reports.read(spark, _dir(data_root, folder), "image_features")
+    window = sampling.first_n_per_group(feats, n=3, copies=True)
+    light = sampling.first_n_with_payload(feats, n=3, copies=True)
+    assert_same_rows(light.select("path", "label", "features"), [tuple(r) for r in window.select("path", "label", "features").collect()])
+    shuffled = sampling.first_n_with_payload(feats, n=3, copies=True, broadcast_rows=0)
+    assert_same_rows(shuffled.select("path", "label", "features"), [tuple(r) for r in window.select("path", "label", "features").collect()])

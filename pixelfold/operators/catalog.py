@@ -73,6 +73,19 @@ def sample_summary(sample: DataFrame, by: str = "label") -> DataFrame:
     ).select("n_rows", F.coalesce("n_labels", F.lit(0)).cast("long").alias("n_labels"))
 
 
+def sample_shortfall(listed: DataFrame, n: int = 45) -> DataFrame:
+    """Labels with fewer than ``n`` listed files: how many they have and how many slots stay empty.
+
+    These labels enter the per-label sample whole and leave it unbalanced.
+    """
+    counts = label_counts(listed).withColumnRenamed("count", "n_files")
+    return counts.filter(F.col("n_files") < n).select(
+        "label",
+        F.col("n_files").cast("long"),
+        (F.lit(n) - F.col("n_files")).cast("long").alias("shortfall"),
+    )
+
+
 def tree_size_profile(listed: DataFrame) -> DataFrame:
     """Per label: file count, byte totals and modification-time range."""
     return listed.groupBy("label").agg(
@@ -199,3 +212,8 @@ WITH d AS (SELECT path, label, sha256(content) AS digest FROM ({LISTED_SQL})),
      g AS (SELECT digest, count(*)::BIGINT AS n_copies, min(path) AS first_path FROM d GROUP BY digest HAVING count(*) >= 2)
 SELECT d.path, d.label, d.digest, g.n_copies, g.first_path FROM d JOIN g USING (digest)
 """
+
+SAMPLE_SHORTFALL_SQL = f"""
+SELECT label, count(*)::BIGINT AS n_files, (45 - count(*))::BIGINT AS shortfall
+FROM ({LISTED_SQL}) GROUP BY label HAVING count(*) < 45
+"""

@@ -43,6 +43,10 @@ def smallest_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.smallest_label(_listed(spark, tables_dir))
 
 
+def sample_shortfall(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
+    return catalog.sample_shortfall(_listed(spark, tables_dir), n)
+
+
 def tree_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.tree_size_profile(_listed(spark, tables_dir))
 

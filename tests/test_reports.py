@@ -22,6 +22,7 @@ CASES = [
     (reports.tree_size_profile, catalog.TREE_SIZE_PROFILE_SQL),
     (reports.unfeaturized_files, catalog.UNFEATURIZED_FILES_SQL),
     (reports.duplicate_images, catalog.DUPLICATE_CONTENTS_SQL),
+    (reports.sample_shortfall, catalog.SAMPLE_SHORTFALL_SQL),
     (reports.sample_images, catalog.SAMPLE_IMAGES_SQL),
     (reports.sample_summary, catalog.SAMPLE_SUMMARY_SQL),
     (reports.invalid_by_label, validity.INVALID_BY_LABEL_SQL),

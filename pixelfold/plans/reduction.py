@@ -154,6 +154,10 @@ def reduce_sample(
     materialised, since every step reads it. Nothing is written unless the fit succeeds.
     """
     sample_validity = validity.validity_by_label(sample.select("label", F.col("features").isNull().alias("invalid")))
+    totals = sample_validity.agg(
+        F.sum("total").alias("rows"), F.sum("invalid").alias("invalid"), F.count(F.lit(1)).alias("labels")
+    ).collect()[0]
+    log.info("sample before the fit: %s rows in %s labels, %s invalid", totals["rows"], totals["labels"], totals["invalid"])
     fit = fit_reduction(sample, k, d)
     log.info("effective k: %d", fit.k_effective)
     explained = reduce.explained_variance(spark, fit.comps)

@@ -58,3 +58,24 @@ def test_result_file_cap(spark):
     three = files.write_result(df, out, target_files=9)
     assert files.file_stats(spark, three).collect()[0].n_files == 3
     assert spark.read.parquet(files.read_copy(spark, out).inputFiles()[0].rsplit("/", 1)[0]).count() == 300
+
+
+def test_failed_copy_write_falls_back_to_the_listing(spark):
+    root = _tree()
+    blocker = tempfile.mkdtemp(prefix="pixelfold-block-") + "/a-file"
+    with open(blocker, "wb") as fh:
+        fh.write(b"x")
+    got = sorted(r.path.split("/Test/", 1)[1] for r in files.compact_tree(spark, root, blocker + "/copy").collect())
+    assert got == sorted(["Red Fruit 1/a.jpg", "Red Fruit 1/bad.jpg", "x/deep/e.jpg", "top.jpg"])
+
+
+def test_unreadable_copy_counts_as_absent(spark):
+    root = _tree()
+    copy = tempfile.mkdtemp(prefix="pixelfold-bad-copy-")
+    # made-up garbage standing in for a damaged copy that still carries its marker
+    with open(f"{copy}/part-00000.parquet", "wb") as fh:
+        fh.write(b"garbage, not parquet")
+    with open(f"{copy}/_SUCCESS", "wb") as fh:
+        fh.write(b"")
+    got = files.load_images(spark, root, copy).collect()
+    assert len(got) == 4

@@ -146,18 +146,24 @@ def valid_score_rows(scores: DataFrame) -> DataFrame:
     )
 
 
+def is_nan_sql(expr: str) -> str:
+    """DuckDB NaN test that holds on Parquet views: a bare ``isnan(column)`` can be folded
+    to false from the file's column statistics, which do not track NaN."""
+    return f"isnan(list_extract([{expr}], 1))"
+
+
 def _score_cols_sql(k: int = 128) -> list[str]:
     return [f"pca_{i}" for i in range(k)]
 
 
 def nan_counts_sql(k: int = 128) -> str:
-    parts = [f"SELECT 'pca_{i}' AS column_name, count_if(isnan(pca_{i}))::BIGINT AS n_nan FROM image_scores" for i in range(k)]
+    parts = [f"SELECT 'pca_{i}' AS column_name, count_if({is_nan_sql(f"pca_{i}")})::BIGINT AS n_nan FROM image_scores" for i in range(k)]
     return "\nUNION ALL\n".join(parts)
 
 
 def audit_scores_sql(k: int = 128) -> str:
     cols = _score_cols_sql(k)
-    nan_sum = " + ".join(f"coalesce(isnan({c})::INT, 0)" for c in cols)
+    nan_sum = " + ".join(f"coalesce({is_nan_sql(c)}::INT, 0)" for c in cols)
     l1 = " + ".join(f"abs({c})" for c in cols)
     return f"""
 SELECT count(*)::BIGINT AS n_rows, coalesce(sum({nan_sum}), 0)::BIGINT AS total_nans,
@@ -182,7 +188,7 @@ def score_column_stats_sql(k: int = 128) -> str:
     parts = [
         f"""SELECT 'pca_{i}' AS column_name, count(v)::BIGINT AS n, avg(v) AS mean,
        CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS stddev, min(v) AS min, max(v) AS max
-FROM (SELECT CASE WHEN NOT isnan(pca_{i}) THEN pca_{i} END AS v FROM image_scores)"""
+FROM (SELECT CASE WHEN NOT {is_nan_sql(f"pca_{i}")} THEN pca_{i} END AS v FROM image_scores)"""
         for i in range(k)
     ]
     return "\nUNION ALL\n".join(parts)

@@ -44,7 +44,7 @@ SELECT path, label, reason, n_values FROM (
   SELECT path, label,
          CASE WHEN features IS NULL THEN 'null'
               WHEN len(features) <> 1280 THEN 'length'
-              WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'non_finite'
+              WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(list_extract([x], 1)) OR isinf(list_extract([x], 1)))) THEN 'non_finite'
          END AS reason,
          CAST(len(features) AS INTEGER) AS n_values
   FROM (SELECT DISTINCT ON (path) path, label, features FROM image_features))

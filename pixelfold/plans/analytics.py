@@ -63,3 +63,42 @@ def cluster_scores_job(spark: SparkSession, tables_dir: str, clusters: int = 10)
     valid = _valid(spark, tables_dir)
     out = clustering.kmeans(valid.select(F.col("path").alias("id"), "label", F.col("scores").alias("vec")), k=clusters)
     return out.select(F.col("id").alias("path"), "label", F.col("cluster").cast("int"), "distance")
+
+
+def _valid_sql(k: int = 128) -> str:
+    cond = " AND ".join(f"pca_{i} IS NOT NULL AND NOT isnan(list_extract([pca_{i}], 1))" for i in range(k))
+    return f"SELECT * FROM image_scores WHERE {cond}"
+
+
+def _long_sql(k: int = 128) -> str:
+    parts = " UNION ALL ".join(f"SELECT path, label, {i} AS component, pca_{i}::DOUBLE AS v FROM valid" for i in range(k))
+    return f"WITH valid AS ({_valid_sql(k)}) {parts}"
+
+
+LABEL_CENTROIDS_SQL = f"""
+SELECT label, component::INTEGER AS component, count(*)::BIGINT AS n, avg(v) AS mean
+FROM ({_long_sql()}) GROUP BY label, component
+"""
+
+NEAREST_CENTROID_SQL = f"""
+WITH long AS ({_long_sql()}),
+cent AS (SELECT label AS clabel, component, avg(v) AS m FROM long GROUP BY label, component),
+dist AS (SELECT l.path, l.label, c.clabel, sqrt(sum((l.v - c.m) * (l.v - c.m))) AS d
+         FROM long l JOIN cent c ON l.component = c.component GROUP BY l.path, l.label, c.clabel)
+SELECT path, label, clabel AS predicted, d AS distance FROM dist
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY round(d, 9), clabel) = 1
+"""
+
+CENTROID_CONFUSION_SQL = f"""
+SELECT label, predicted, count(*)::BIGINT AS n FROM ({NEAREST_CENTROID_SQL}) GROUP BY label, predicted
+"""
+
+NEAREST_IMAGES_SQL = f"""
+WITH long AS ({_long_sql()}),
+pairs AS (SELECT a.path, b.path AS neighbor, sqrt(sum((a.v - b.v) * (a.v - b.v))) AS distance
+          FROM long a JOIN long b ON a.component = b.component AND a.path <> b.path
+          GROUP BY a.path, b.path)
+SELECT path, rank::INTEGER AS rank, neighbor, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY round(distance, 9), neighbor) AS rank FROM pairs)
+WHERE rank <= 5
+"""

@@ -63,3 +63,14 @@ SELECT coalesce(s.path, l.path) AS path,
        l.modification_time
 FROM image_store s FULL OUTER JOIN listed l ON s.path = l.path
 """
+
+
+COMPACT_FEATURES_SQL = "SELECT DISTINCT ON (path) path, label, features FROM image_features"
+
+REFRESH_IMAGE_STORE_SQL = """
+SELECT path, string_split(path, '/')[-2] AS label, content FROM image_files
+WHERE ends_with(string_split(path, '/')[-1], '.jpg')
+  AND NOT starts_with(string_split(path, '/')[-1], '_')
+  AND NOT starts_with(string_split(path, '/')[-1], '.')
+  AND length > 0
+"""

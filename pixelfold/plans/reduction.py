@@ -291,3 +291,20 @@ def pca_scores_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT
     rows = materialize(distinct_valid_rows(read_features(spark, tables_dir)))
     fit = fit_reduction(rows, k)
     return reduce.to_long(apply_reduction(rows, fit))
+
+
+SCALER_STATS_SQL = """
+WITH d AS (SELECT DISTINCT ON (path) path, features FROM image_features WHERE features IS NOT NULL)
+SELECT (i - 1)::INTEGER AS dim, stddev_samp(features[i]::DOUBLE) AS std
+FROM d, range(1, 1281) t(i) GROUP BY i
+"""
+
+FEASIBLE_K_SQL = """
+WITH s AS (
+  SELECT path, features FROM (SELECT DISTINCT ON (path) path, label, features FROM image_features)
+  QUALIFY row_number() OVER (PARTITION BY label ORDER BY path) <= 45),
+v AS (SELECT count(*)::BIGINT AS n_valid, max(len(features))::INTEGER AS d FROM s WHERE features IS NOT NULL)
+SELECT n_valid, d, 128 AS k_requested,
+       CASE WHEN n_valid < 2 THEN 1 ELSE greatest(1, least(128, d, n_valid - 1)) END::INTEGER AS k_effective
+FROM v
+"""

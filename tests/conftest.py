@@ -49,5 +49,5 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("image_files", "image_store", "image_features", "image_scores"):
-        con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con

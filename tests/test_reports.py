@@ -55,7 +55,7 @@ def test_quantiles_within_rank_error(spark, data_root, folder):
     for i in range(128):
         c = f"pca_{i}"
         values = sorted(
-            v for (v,) in con.execute(f"SELECT {c} FROM image_scores WHERE {c} IS NOT NULL AND NOT isnan({c})").fetchall()
+            v for (v,) in con.execute(f"SELECT {c} FROM image_scores WHERE {c} IS NOT NULL AND NOT {audit.is_nan_sql(c)}").fetchall()
         )
         n = len(values)
         for q, name in ((0.01, "p01"), (0.5, "p50"), (0.99, "p99")):

@@ -308,3 +308,10 @@ SELECT n_valid, d, 128 AS k_requested,
        CASE WHEN n_valid < 2 THEN 1 ELSE greatest(1, least(128, d, n_valid - 1)) END::INTEGER AS k_effective
 FROM v
 """
+
+SCALE_FEATURES_SQL = """
+WITH d AS (SELECT DISTINCT ON (path) path, label, features FROM image_features WHERE features IS NOT NULL),
+s AS (SELECT i, stddev_samp(features[i]::DOUBLE) AS sd FROM d, range(1, 1281) t(i) GROUP BY i)
+SELECT path, label, list(CASE WHEN sd = 0 THEN 0.0 ELSE features[i]::DOUBLE / sd END ORDER BY i) AS scaled
+FROM d, s GROUP BY path, label
+"""

@@ -5,7 +5,9 @@ of the row count and is capped), puts every row in the cell of its nearest pivot
 each cell's radius. By the triangle inequality a query q can only have a neighbour in cell c
 if ``d(q, pivot_c) - radius_c`` is at most q's current k-th distance bound, which the pivots
 themselves provide (they are real rows). The exact search visits exactly those cells; the
-approximate search visits at most a fixed share of those, nearest pivot first.
+approximate search visits at most a fixed share of those, nearest pivot first. The exact
+search first looks in each query's own cell; the k-th distance found there is usually a much
+tighter bound than the pivots give, so fewer other cells need a visit.
 
 Work is done per block: a cell is split into blocks of at most ``block_rows`` reference rows,
 and the queries visiting a block are split the same way, so a hot cell becomes many bounded
@@ -173,6 +175,17 @@ def knn(
         "sub", F.pmod(F.xxhash64("id"), F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("cell") + 1)).cast("int")
     ).select("id", "vec", "cell", "sub")
 
+    n_blocks = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("cell") + 1)
+
+    def own_cell(batches):
+        blas.worker_single_thread()
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+            cell = np.argmin(_pivot_distances(x, plan.pivots), axis=1)
+            yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "cells": [[int(c)] for c in cell]})
+
     def to_targets(batches):
         blas.worker_single_thread()
         for pdf in batches:
@@ -182,6 +195,7 @@ def knn(
             d = _pivot_distances(x, plan.pivots)
             lower = np.maximum(0.0, d - plan.radius[None, :])
             lower[:, plan.radius == -np.inf] = np.inf
+            found_bound = pdf["bound"].to_numpy() if "bound" in pdf else None
             targets = []
             for i, qid in enumerate(pdf["id"]):
                 order = np.argsort(lower[i] if max_cells is None else d[i], kind="stable")
@@ -190,26 +204,16 @@ def knn(
                     dist[pivot_index[qid]] = np.inf
                 finite = np.sort(dist[np.isfinite(dist)])
                 bound = finite[k - 1] if finite.size >= k else np.inf
+                if found_bound is not None and found_bound[i] is not None and np.isfinite(found_bound[i]):
+                    bound = min(bound, float(found_bound[i]))
                 limit = bound * (1 + SLACK) + SLACK
                 chosen = [int(c) for c in order if lower[i, c] <= limit]
+                if found_bound is not None:
+                    own = int(np.argmin(d[i]))
+                    chosen = [c for c in chosen if c != own]
                 targets.append(chosen if max_cells is None else chosen[:max_cells])
             yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "cells": targets})
 
-    wanted = queries.select("id", "vec").mapInPandas(to_targets, "id string, vec array<double>, cells array<int>")
-    n_blocks = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("cell") + 1)
-    visits = wanted.select("id", "vec", F.explode("cells").alias("cell")).select(
-        "id", "vec", "cell", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("sub")
-    )
-    visits = visits.checkpoint(eager=True)
-    load = visits.groupBy("cell", "sub").agg(F.count(F.lit(1)).alias("_q")).withColumn(
-        "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_q") / F.lit(block_rows))).cast("int")
-    ).select("cell", "sub", "_chunks")
-    load_rows = load.count()
-    load_side = F.broadcast(load) if load_rows * 16 <= BROADCAST_BYTES else load
-    q_side = visits.join(load_side, ["cell", "sub"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
-    r_side = ref_blocks.join(load_side, ["cell", "sub"]).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-    keys = ["cell", "sub", "chunk"]
-
     def block_topk(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         blas.worker_single_thread()
         if len(qpdf) == 0 or len(rpdf) == 0:
@@ -242,13 +246,42 @@ def knn(
             return _empty_found()
         return pd.DataFrame({"id": pd.Series(out_id, dtype=object), "neighbor": pd.Series(out_nb, dtype=object), "distance": np.asarray(out_d, dtype=np.float64)})
 
-    found = (
-        q_side.select(*keys, "id", "vec")
-        .groupBy(*keys)
-        .cogroup(r_side.select(*keys, "id", "vec").groupBy(*keys))
-        .applyInPandas(block_topk, "id string, neighbor string, distance double")
-    )
+    def search(wanted: DataFrame) -> DataFrame:
+        """Candidates of every query in the cells it lists: at most k per query and block."""
+        visits = wanted.select("id", "vec", F.explode("cells").alias("cell")).select(
+            "id", "vec", "cell", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("sub")
+        )
+        visits = visits.checkpoint(eager=True)
+        load = visits.groupBy("cell", "sub").agg(F.count(F.lit(1)).alias("_q")).withColumn(
+            "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_q") / F.lit(block_rows))).cast("int")
+        ).select("cell", "sub", "_chunks")
+        load_rows = load.count()
+        load_side = F.broadcast(load) if load_rows * 16 <= BROADCAST_BYTES else load
+        q_side = visits.join(load_side, ["cell", "sub"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
+        r_side = ref_blocks.join(load_side, ["cell", "sub"]).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+        keys = ["cell", "sub", "chunk"]
+        return (
+            q_side.select(*keys, "id", "vec")
+            .groupBy(*keys)
+            .cogroup(r_side.select(*keys, "id", "vec").groupBy(*keys))
+            .applyInPandas(block_topk, "id string, neighbor string, distance double")
+        )
+
     best = Window.partitionBy("id").orderBy(F.round("distance", TIE_DIGITS).asc(), F.col("neighbor").asc())
+    items = queries.select("id", "vec")
+    if max_cells is None:
+        # exact: search each query's own cell first; the k-th distance found there tightens
+        # the bound that decides which other cells must be searched
+        first = search(items.mapInPandas(own_cell, "id string, vec array<double>, cells array<int>")).checkpoint(eager=True)
+        top = first.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+        bounds = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d")).select(
+            "id", F.when(F.col("_n") >= k, F.col("_d")).alias("bound")
+        )
+        rest = items.join(bounds, on="id", how="left").select("id", "vec", "bound")
+        schema = "id string, vec array<double>, cells array<int>"
+        found = first.unionByName(search(rest.mapInPandas(to_targets, schema)))
+    else:
+        found = search(items.mapInPandas(to_targets, "id string, vec array<double>, cells array<int>"))
     return (
         found.withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)

@@ -23,6 +23,7 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score vector of each label over valid score rows, one row per component."""
     return neighbors.label_centroids(_valid(spark, tables_dir))
 
 
@@ -32,10 +33,12 @@ def _nearest(valid: DataFrame, train: DataFrame | None = None) -> DataFrame:
 
 
 def nearest_centroid_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid score row with the label of the nearest centroid and its distance."""
     return _nearest(_valid(spark, tables_dir)).select("path", "label", "predicted", "distance")
 
 
 def centroid_confusion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of (true label, nearest-centroid label) pairs over valid score rows."""
     pred = _nearest(_valid(spark, tables_dir))
     return pred.groupBy("label", "predicted").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
@@ -52,14 +55,17 @@ def label_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_images_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The five nearest other rows of every valid score row, exactly."""
     return neighbors.nearest_images(_valid(spark, tables_dir), k=k)
 
 
 def approx_nearest_images_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Up to five close neighbours of every valid score row, with bounded work per row."""
     return neighbors.nearest_images(_valid(spark, tables_dir), k=k, probes=APPROX_PROBES, probe_share=APPROX_SHARE)
 
 
 def cluster_scores_job(spark: SparkSession, tables_dir: str, clusters: int = 10) -> DataFrame:
+    """Ten k-means clusters of the valid score rows, each row with its cluster and distance."""
     valid = _valid(spark, tables_dir)
     out = clustering.kmeans(valid.select(F.col("path").alias("id"), "label", F.col("scores").alias("vec")), k=clusters)
     return out.select(F.col("id").alias("path"), "label", F.col("cluster").cast("int"), "distance")

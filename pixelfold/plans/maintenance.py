@@ -22,6 +22,7 @@ def _listed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each path of the store or the listing: added, removed, changed or unchanged, with sizes."""
     return store.store_changes(_read(spark, tables_dir, "image_store"), _listed(spark, tables_dir))
 
 

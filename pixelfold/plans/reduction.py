@@ -212,11 +212,13 @@ def _sample_fit(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT_K)
 
 
 def reduce_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reduction job on the feature table; returns the written scores, one row per path and component."""
     run = reduce_features(spark, read_features(spark, tables_dir), new_folder(spark, "reduced"))
     return run.scores
 
 
 def project_all_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fits on the per-label sample, then scores every distinct valid vector of the table."""
     scores, _ = project_all_features(
         spark, read_features(spark, tables_dir), new_folder(spark, "projected"), new_folder(spark, "reduction-model")
     )
@@ -224,6 +226,7 @@ def project_all_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feasible_k_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT_K) -> DataFrame:
+    """Valid vectors of the sample, their length, and the number of components they allow."""
     sample = sampled_rows(read_features(spark, tables_dir))
     valid = sample.filter(F.col("features").isNotNull())
     row = valid.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).collect()[0]
@@ -235,11 +238,13 @@ def feasible_k_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT
 
 
 def explained_variance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of total variance of each fitted component, with the running total."""
     _, fit = _sample_fit(spark, tables_dir)
     return reduce.explained_variance(spark, fit.comps)
 
 
 def pca_loadings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fitted components, one row per component and dimension."""
     _, fit = _sample_fit(spark, tables_dir)
     return reduce.loadings_frame(spark, fit.comps)
 
@@ -255,6 +260,7 @@ def components_for_variance_job(spark: SparkSession, tables_dir: str, threshold:
 
 
 def reconstruction_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sampled vector: squared residual outside the kept components, and its share."""
     sample, fit = _sample_fit(spark, tables_dir)
     valid = validity.drop_invalid(sample).select("path", "label", "features")
     fn = reduce.residual_fn("features", reduce.inverse_std(fit.std), fit.comps.loadings)
@@ -282,6 +288,7 @@ def scaler_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scale_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct valid vector divided by the per-dimension deviations."""
     rows, std = _all_valid(spark, tables_dir)
     return scale_rows(rows, std)
 

@@ -19,9 +19,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for written tables and stream checkpoints."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if configured:
+        if not jdir.isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
     master = spark.sparkContext.master

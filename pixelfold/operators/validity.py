@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group
+from pixelfold.operators.sampling import DEFAULT_N, first_n_per_group, first_n_with_payload
 
 
 def drop_invalid(df: DataFrame, col: str = "features") -> DataFrame:
@@ -74,8 +74,11 @@ def worst_labels(stats: DataFrame, n: int = 5) -> DataFrame:
 
 
 def sample_features(features: DataFrame, n: int = DEFAULT_N) -> DataFrame:
-    """First ``n`` distinct paths of each label in byte order, NULL vectors keeping their slot."""
-    return first_n_per_group(features, by="label", order="path", n=n, copies=True)
+    """First ``n`` distinct paths of each label in byte order, NULL vectors keeping their slot.
+
+    Only ``label, path`` are ranked; the vectors of the sampled paths are fetched afterwards.
+    """
+    return first_n_with_payload(features, by="label", order="path", n=n, copies=True)
 
 
 def sample_invalid_by_label(features: DataFrame, n: int = DEFAULT_N, col: str = "features") -> DataFrame:

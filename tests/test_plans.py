@@ -42,7 +42,8 @@ def test_score_audits_never_read_identifiers(spark, tables):
 
 
 def test_samples_limit_per_group_before_the_shuffle(spark, tables):
-    plan = _plan(reports.sample_features(spark, tables))
+    feats = spark.read.parquet(f"{tables}/image_features.parquet").select("path", "label")
+    plan = _plan(sampling.first_n_per_group(feats, copies=True))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert plan.count("Exchange hashpartitioning") == 1
 

@@ -135,10 +135,10 @@ def knn(
     """k nearest reference rows of every query: ``id, rank, neighbor, distance``.
 
     Inputs have ``id string, vec array<double>``. Ties are broken by neighbour id in byte
-    order. With ``probes=None`` the search is exact. Otherwise each query visits at most
-    ``max(probes, probe_share * P)`` of the cells that can hold a neighbour, nearest pivot
-    first: the approximate search, exact whenever that many cells suffice, with work per
-    query bounded at any scale. ``exclude_self`` drops a reference with the query's own id.
+    order. Every query first searches its own cell. With ``probes=None`` the search is then
+    exact. Otherwise each query visits at most ``max(probes, probe_share * P)`` cells in all,
+    taking the cells that can still hold a neighbour nearest pivot first: the approximate
+    search, exact whenever that many cells suffice, with work per query bounded at any scale. ``exclude_self`` drops a reference with the query's own id.
     """
     spark = queries.sparkSession
     n_refs = refs.count()
@@ -211,7 +211,9 @@ def knn(
                 if found_bound is not None:
                     own = int(np.argmin(d[i]))
                     chosen = [c for c in chosen if c != own]
-                targets.append(chosen if max_cells is None else chosen[:max_cells])
+                if max_cells is not None:
+                    chosen = chosen[: max(0, max_cells - (1 if found_bound is not None else 0))]
+                targets.append(chosen)
             yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "cells": targets})
 
     def block_topk(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
@@ -269,19 +271,16 @@ def knn(
 
     best = Window.partitionBy("id").orderBy(F.round("distance", TIE_DIGITS).asc(), F.col("neighbor").asc())
     items = queries.select("id", "vec")
-    if max_cells is None:
-        # exact: search each query's own cell first; the k-th distance found there tightens
-        # the bound that decides which other cells must be searched
-        first = search(items.mapInPandas(own_cell, "id string, vec array<double>, cells array<int>")).checkpoint(eager=True)
-        top = first.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
-        bounds = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d")).select(
-            "id", F.when(F.col("_n") >= k, F.col("_d")).alias("bound")
-        )
-        rest = items.join(bounds, on="id", how="left").select("id", "vec", "bound")
-        schema = "id string, vec array<double>, cells array<int>"
-        found = first.unionByName(search(rest.mapInPandas(to_targets, schema)))
-    else:
-        found = search(items.mapInPandas(to_targets, "id string, vec array<double>, cells array<int>"))
+    schema = "id string, vec array<double>, cells array<int>"
+    # search each query's own cell first; the k-th distance found there tightens the bound
+    # that decides which other cells can hold a neighbour
+    first = search(items.mapInPandas(own_cell, schema)).checkpoint(eager=True)
+    top = first.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    bounds = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d")).select(
+        "id", F.when(F.col("_n") >= k, F.col("_d")).alias("bound")
+    )
+    rest = items.join(bounds, on="id", how="left").select("id", "vec", "bound")
+    found = first.unionByName(search(rest.mapInPandas(to_targets, schema)))
     return (
         found.withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)

@@ -125,6 +125,38 @@ def score_quantiles(scores: DataFrame, quantiles=QUANTILES, accuracy: int = 10_0
     return out.select("column_name", *[F.col("q")[j].alias(n) for j, n in enumerate(("p01", "p50", "p99"))])
 
 
+MAD_SCALE = 1.4826
+OUTLIER_THRESHOLD = 10.0
+
+
+def score_outliers(scores: DataFrame, threshold: float = OUTLIER_THRESHOLD, accuracy: int = 10_000) -> DataFrame:
+    """Score cells far from their column's centre: ``|x - median| > threshold * 1.4826 * MAD``.
+
+    Catches sentinel values and broken rows that NaN and zero-vector checks miss. Medians and
+    median absolute deviations come from mergeable quantile sketches (two aggregate passes of
+    one row per column each); the per-column statistics, one row per score column, are
+    broadcast to the exploded cells, and only flagged cells are returned.
+    """
+    cols = score_columns(scores)
+    long = scores.select("path", "label", F.posexplode(score_array(cols)).alias("i", "v")).filter(
+        F.col("v").isNotNull() & ~F.isnan("v")
+    )
+    medians = long.groupBy("i").agg(F.percentile_approx("v", 0.5, accuracy).alias("median"))
+    spread = (
+        long.join(F.broadcast(medians), on="i")
+        .groupBy("i", "median")
+        .agg(F.percentile_approx(F.abs(F.col("v") - F.col("median")), 0.5, accuracy).alias("mad"))
+    )
+    names = scores.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, column_name string")
+    stats = F.broadcast(spread.join(F.broadcast(names), on="i"))
+    scale = F.col("mad") * F.lit(MAD_SCALE)
+    return (
+        long.join(stats, on="i")
+        .filter((scale > 0) & (F.abs(F.col("v") - F.col("median")) > F.lit(threshold) * scale))
+        .select("path", "label", "column_name", F.col("v").alias("value"), "median", "mad")
+    )
+
+
 def preview_scores(scores: DataFrame, rows: int = 3, components: int = 5, seed: int | None = None) -> DataFrame:
     """A few random rows with their first scores as fixed-width text.
 

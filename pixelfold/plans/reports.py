@@ -153,6 +153,11 @@ def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.score_quantiles(_scores(spark, tables_dir))
 
 
+def score_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score cells more than ten robust deviations from their column's median."""
+    return audit.score_outliers(_scores(spark, tables_dir))
+
+
 def preview_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three random rows of the score table with their first five scores as fixed-width text."""
     return audit.preview_scores(_scores(spark, tables_dir))

@@ -170,3 +170,22 @@ def test_payload_sample_equals_window_sample(spark, data_root, folder):
     assert_same_rows(light.select("path", "label", "features"), [tuple(r) for r in window.select("path", "label", "features").collect()])
     shuffled = sampling.first_n_with_payload(feats, n=3, copies=True, broadcast_rows=0)
     assert_same_rows(shuffled.select("path", "label", "features"), [tuple(r) for r in window.select("path", "label", "features").collect()])
+
+
+def test_score_outliers_flag_sentinels(spark, data_root):
+    tables = _dir(data_root, "sf0.1")
+    got = reports.score_outliers(spark, tables).collect()
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{tables}/image_scores.parquet").to_pandas()
+    sentinel = set(t.loc[t["pca_0"] == -12345.678, "path"])
+    flagged = {r.path for r in got if r.column_name == "pca_0"}
+    assert sentinel and sentinel <= flagged
+    for r in got:
+        assert abs(r.value - r.median) > 10 * 1.4826 * r.mad > 0
+
+
+def test_score_outliers_small_frame(spark):
+    rows = [(f"p{i}", "l", float(i % 5)) for i in range(50)] + [("bad", "l", 1e6), ("nan", "l", float("nan")), ("null", "l", None)]
+    df = spark.createDataFrame(rows, "path string, label string, pca_0 double")
+    assert [r.path for r in audit.score_outliers(df).collect()] == ["bad"]

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -253,12 +254,11 @@ def knn(
         visits = wanted.select("id", "vec", F.explode("cells").alias("cell")).select(
             "id", "vec", "cell", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("sub")
         )
-        visits = visits.checkpoint(eager=True)
-        load = visits.groupBy("cell", "sub").agg(F.count(F.lit(1)).alias("_q")).withColumn(
+        visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
+        # one row per block; adaptive execution broadcasts it from its measured size
+        load_side = visits.groupBy("cell", "sub").agg(F.count(F.lit(1)).alias("_q")).withColumn(
             "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_q") / F.lit(block_rows))).cast("int")
         ).select("cell", "sub", "_chunks")
-        load_rows = load.count()
-        load_side = F.broadcast(load) if load_rows * 16 <= BROADCAST_BYTES else load
         q_side = visits.join(load_side, ["cell", "sub"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
         r_side = ref_blocks.join(load_side, ["cell", "sub"]).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
         keys = ["cell", "sub", "chunk"]
@@ -274,7 +274,7 @@ def knn(
     schema = "id string, vec array<double>, cells array<int>"
     # search each query's own cell first; the k-th distance found there tightens the bound
     # that decides which other cells can hold a neighbour
-    first = search(items.mapInPandas(own_cell, schema)).checkpoint(eager=True)
+    first = search(items.mapInPandas(own_cell, schema)).persist(StorageLevel.MEMORY_AND_DISK)
     top = first.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     bounds = top.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_d")).select(
         "id", F.when(F.col("_n") >= k, F.col("_d")).alias("bound")

@@ -128,6 +128,14 @@ def test_classifier_quality(spark, tables, valid):
                 train.setdefault(label, []).append(v)
     assert {r.path for r in rows} == held
     assert all(r.predicted in train for r in rows)
+    if rows:
+        labels = sorted(train)
+        cents = np.array([np.mean(train[l], axis=0) for l in labels])
+        vec = {p: v for p, _, v in valid}
+        truth = {p: label for p, label, _ in valid}
+        baseline = np.mean([labels[int(np.argmin(np.round(np.sqrt(((cents - vec[r.path]) ** 2).sum(axis=1)), 9)))] == truth[r.path] for r in rows])
+        accuracy = np.mean([r.predicted == r.label for r in rows])
+        assert accuracy >= baseline - 0.02
 
 
 def test_cluster_laws(spark, tables, valid):

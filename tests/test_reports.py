@@ -189,3 +189,16 @@ def test_score_outliers_small_frame(spark):
     rows = [(f"p{i}", "l", float(i % 5)) for i in range(50)] + [("bad", "l", 1e6), ("nan", "l", float("nan")), ("null", "l", None)]
     df = spark.createDataFrame(rows, "path string, label string, pca_0 double")
     assert [r.path for r in audit.score_outliers(df).collect()] == ["bad"]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 11])
+def test_reports_do_not_depend_on_partitioning(spark, data_root, parts):
+    tables = _dir(data_root, "sf0.01")
+    files = reports.read(spark, tables, "image_files").select("path", "modification_time", "length").repartition(parts)
+    feats = reports.read(spark, tables, "image_features").repartition(parts)
+    scores = reports.read(spark, tables, "image_scores").repartition(parts)
+    con = duck(tables)
+    assert_same_rows(catalog.label_counts(catalog.listed_files(files)), con.execute(catalog.LABEL_COUNTS_SQL).fetchall())
+    assert_same_rows(validity.invalid_by_label(feats), con.execute(validity.INVALID_BY_LABEL_SQL).fetchall())
+    assert_same_rows(validity.sample_features(feats), con.execute(validity.SAMPLE_FEATURES_SQL).fetchall())
+    assert_same_rows(audit.audit_scores(scores), con.execute(audit.audit_scores_sql()).fetchall())

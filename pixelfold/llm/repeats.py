@@ -39,6 +39,11 @@ def unpack_plain(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(width, len(data) // width).T.copy().reshape(-1).view(kind)
 
 
+def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each hash, by its upper half."""
+    return ((values >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
 def bucket_count(texts: DataFrame, text_col: str = "text") -> int:
     """Buckets for a collection, in proportion to its bytes."""
     size = texts.agg(F.sum(F.octet_length(tb.column(text_col)))).first()[0] or 0
@@ -51,7 +56,7 @@ def repeated_places(
     buckets: int,
     kind: type = np.uint64,
 ) -> DataFrame:
-    """Places whose hash occurs twice or more in the collection: `key, places`, in several rows per key.
+    """Places whose hash occurs twice or more in the collection: `key, places`, one row per key.
 
     `texts` has a column with a struct that holds a long `key`, and a text column. `hashes(data, offsets, structs)`
     gives the 64-bit hashes of a slice, their rows and places, and which of them ask for an answer.
@@ -71,7 +76,7 @@ def repeated_places(
             yield messages(*map(np.concatenate, zip(*held, strict=True)))
 
     def messages(values: np.ndarray, keys: np.ndarray, places: np.ndarray, asks: np.ndarray) -> pa.RecordBatch:
-        bucket = ((values >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        bucket = bucket_of(values, buckets)
         values = (values * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(64 - 8 * np.dtype(kind).itemsize)
         order = np.lexsort((values, bucket))
         values, bucket, keys, places, asks = values[order].astype(kind), bucket[order].astype(np.int64), keys[order], places[order], asks[order]
@@ -107,10 +112,21 @@ def repeated_places(
             keys += [unpack_plain(own, np.int64)[hit], unpack_plain(settled, np.int64)]
             places += [unpack_plain(at, np.uint32)[hit], unpack_plain(settled_at, np.uint32)]
         key, place = np.concatenate(keys), np.concatenate(places)
-        order = np.argsort(key, kind="stable")
+        owner = bucket_of(tb.mix(key.view(np.uint64)), buckets)
+        order = np.argsort(owner, kind="stable")
+        owners, firsts = np.unique(owner[order], return_index=True)
+        parts = np.split(order, firsts[1:])
+        return pa.table({"owner": pa.array(owners, pa.int32()), "keys": [pack_plain(key[own]) for own in parts], "places": [pack_plain(place[own]) for own in parts]}, schema=pa.schema(answer))
+
+    def gather(table: pa.Table) -> pa.Table:
+        key = np.concatenate([unpack_plain(keys.as_py(), np.int64) for keys in table.column("keys")])
+        place = np.concatenate([unpack_plain(places.as_py(), np.uint32) for places in table.column("places")])
+        order = np.lexsort((place, key))
         key, place = key[order], place[order].astype(np.int32)
-        firsts = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(key)).astype(np.int32)), pa.array(place))
+        firsts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(firsts, len(key)), pa.int32()), pa.array(place))
         return pa.table({"key": key[firsts], "places": lists})
 
-    return texts.mapInArrow(send, MESSAGE).groupBy("bucket").applyInArrow(settle, "key long, places array<int>")
+    answer = [("owner", pa.int32()), ("keys", pa.binary()), ("places", pa.binary())]
+    answers = texts.mapInArrow(send, MESSAGE).groupBy("bucket").applyInArrow(settle, "owner int, keys binary, places binary")
+    return answers.groupBy("owner").applyInArrow(gather, "key long, places array<int>")

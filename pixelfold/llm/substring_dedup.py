@@ -19,10 +19,9 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _lists(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of every entry of a column of lists of lists."""
-    outer = places.offsets.to_numpy()
-    inner = places.values.offsets.to_numpy()[outer]
-    return np.repeat(np.arange(len(places)), np.diff(inner)), places.values.values.to_numpy()[inner[0] : inner[-1]].astype(np.int64)
+    """Row and value of every entry of a column of lists."""
+    ends = places.offsets.to_numpy()
+    return np.repeat(np.arange(len(places)), np.diff(ends)), places.values.to_numpy()[ends[0] : ends[-1]].astype(np.int64)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,9 +98,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
 
 def _with_places(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """The texts with all places found for their key; an inner join leaves out texts without any."""
-    by_key = found.groupBy("key").agg(F.collect_list("places").alias("places"))
-    places = F.coalesce("places", F.array().cast("array<array<int>>"))
-    return keyed.join(by_key, F.col("row.key") == F.col("key"), how).select(F.struct("row.id", "row.key", places.alias("places")).alias("row"), "text")
+    places = F.coalesce("places", F.array().cast("array<int>"))
+    return keyed.join(found, F.col("row.key") == F.col("key"), how).select(F.struct("row.id", "row.key", places.alias("places")).alias("row"), "text")
 
 
 def documents_without_repeats(spark, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import duck
+from duck_views import duck
 from pixelfold.operators import catalog, features
 from pixelfold.plans import maintenance
 from pixelfold.session import new_folder

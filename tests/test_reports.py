@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck
+from duck_views import duck
 from pixelfold.operators import audit, catalog, validity
 from pixelfold.plans import reports
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck
+from duck_views import duck
 from pixelfold.plans import analytics, maintenance, reduction
 
 CASES = [

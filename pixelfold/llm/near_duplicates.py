@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixelfold import session
 from pixelfold.llm import textbytes as tb
@@ -16,6 +18,7 @@ from pixelfold.llm.components import components
 from pixelfold.llm.licenses import LOWER_CASE
 
 CELL_BITS = 22
+BITMAP_BITS = 25
 
 
 @dataclass(frozen=True)
@@ -102,13 +105,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     sets = ["n_shingles", "low", "high"]
     usable = described.filter("n_shingles > 0 and doc_id is not null")
     leaders = usable.groupBy(*sets).agg(F.min("doc_id").alias("member"))
-    prefixes = usable.join(leaders, [*sets]).filter("doc_id = member")
-    members = prefixes.select("member", F.col("n_shingles").alias("size"), F.xxhash64("prefix", "n_shingles").alias("group"), "prefix").dropDuplicates(["member", "group"])
-    groups = members.groupBy("group", "size").agg(F.min("member").alias("head"), F.min("prefix").alias("prefix"))
-    postings = groups.select("group", "size", "head", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("shingle", "head").alias("draw"), "head")).alias("centre")).filter("n > 1")
-    meeting = postings.join(shared, "shingle").select("shingle", "group", "size", "head", F.col("centre.head").alias("centre")).checkpoint()
-    plain = members.select("member", "size", "group").checkpoint()
+    chosen = usable.join(leaders, sets).filter("doc_id = member").select("member", F.col("n_shingles").alias("size"), F.xxhash64("prefix", "n_shingles").alias("group"), "prefix")
+    postings = chosen.select("group", F.explode("prefix").alias("shingle"))
+    frequent = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    shared = postings.join(frequent, "shingle").select("shingle", "group").distinct().checkpoint()
+    plain = chosen.drop("prefix").checkpoint()
+    groups = plain.groupBy("group").agg(F.min("member").alias("head"))
+    posted = shared.join(groups, "group")
+    centres = posted.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("shingle", "head").alias("draw"), "head")).alias("centre"))
+    meeting = posted.join(centres, "shingle").select("shingle", "group", "head", F.col("centre.head").alias("centre")).checkpoint()
 
     draws = meeting.filter("head != centre").groupBy("head").agg(F.min(F.struct("shingle", "centre")).alias("low"), F.max(F.struct("shingle", "centre")).alias("high"))
     across = draws.select(F.col("head").alias("a"), F.explode(F.array("low.centre", "high.centre")).alias("b"))
@@ -138,26 +143,48 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 
 def _stored_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Shingle sets of the documents that are to be compared."""
+    """Shingle sets of the documents that are to be compared, and of some others.
+
+    A bitmap of fixed size tells most of the others apart where the texts are read, so no text is moved.
+    """
+    place = F.pmod(F.xxhash64("member"), F.lit(1 << BITMAP_BITS))
+    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(place, 32)))")).alias("bits")).toPandas()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 5), dtype=np.uint32)
+    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for structs, data, offsets in tb.slices(batches):
+            at = structs.field("place").to_numpy(zero_copy_only=False).astype(np.int64)
+            wanted = (shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
+            sizes = np.diff(offsets)
+            own = shingle_sets(data[np.repeat(wanted, sizes)], np.concatenate([[0], np.cumsum(sizes[wanted])]), similarity.words)
+            yield pa.RecordBatch.from_arrays([structs.field("id").filter(pa.array(wanted)), pa.array(list(map(packed, own)), pa.binary())], names=["doc_id", "shingles"])
+
+    ids = docs.select(tb.column(id_col).alias("member"), tb.column(text_col).cast("string").alias("text")).filter("member is not null")
+    schema = T.StructType([T.StructField("doc_id", ids.schema["member"].dataType), T.StructField("shingles", T.BinaryType())])
+    return ids.select(F.struct(F.col("member").alias("id"), place.alias("place")).alias("row"), "text").mapInArrow(run, schema)
 
-    def run(data: np.ndarray, offsets: np.ndarray) -> list:
-        return [[own.tobytes() for own in shingle_sets(data, offsets, similarity.words)]]
 
-    needed = members.select("member").distinct()
-    texts = docs.select(tb.column(id_col).alias("doc_id"), tb.column(text_col).cast("string").alias("text")).join(needed, F.col("doc_id") == F.col("member"), "left_semi")
-    return tb.scan_texts(texts, run, "shingles binary")
+def packed(hashes: np.ndarray) -> bytes:
+    """The upper five bytes of each sorted hash, enough to tell the shingles of two documents apart."""
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    hashes = np.zeros((len(data) // 5, 8), dtype=np.uint8)
+    hashes[:, 3:] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
+    return hashes.view(np.uint64).reshape(-1)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `a, b` whose sets are similar enough."""
 
     @F.pandas_udf("boolean")
-    def similar(left, right):
-        import pandas as pd
-
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for one, other in zip(left, right, strict=True):
-            one, other = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+            one, other = unpacked(one), unpacked(other)
             common = len(np.intersect1d(one, other, assume_unique=True))
             found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)

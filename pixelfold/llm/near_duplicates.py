@@ -17,7 +17,7 @@ from pixelfold.llm import textbytes as tb
 from pixelfold.llm.components import components
 from pixelfold.llm.licenses import LOWER_CASE
 
-CELL_BITS = 22
+CELL_BITS = 24
 BITMAP_BITS = 25
 
 
@@ -48,10 +48,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.n
 
 
 def shingle_frequencies(docs: DataFrame, words: int, text_col: str = "text") -> np.ndarray:
-    """How often shingles occur, counted over all documents in 2**22 cells by their hash.
+    """How often shingles occur, as a level from 0 to 255 for each of 2**24 cells of hashes, counted over all documents.
 
-    The counts put rare shingles first in the common order. They are sums over cells, so they take the
-    same room for any collection, and any order gives the same links.
+    The levels grow with the logarithm of the count. They put rare shingles first in the common order. They
+    take the same room for any collection, and any order gives the same links.
     """
     parts = 64
 
@@ -63,13 +63,15 @@ def shingle_frequencies(docs: DataFrame, words: int, text_col: str = "text") ->
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "cells": [own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in np.split(cells, parts)]})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells.as_py(), dtype=np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1).astype(np.uint64) for cells in table.column("cells"))
-        return pa.table({"part": table.column("part")[:1], "cells": [total.tobytes()]})
+        total = sum(np.frombuffer(cells.as_py(), dtype=np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1) for cells in table.column("cells"))
+        return pa.table({"part": table.column("part")[:1], "cells": [np.minimum(16 * np.log2(1.0 + total), 255).astype(np.uint8).tobytes()]})
 
     texts = docs.select(F.lit(0).alias("id"), tb.column(text_col).cast("string").alias("text"))
     total = texts.mapInArrow(count, "part int, cells binary").groupBy("part").applyInArrow(add, "part int, cells binary")
-    cells = np.concatenate([np.frombuffer(cells, dtype=np.uint64) for _, cells in sorted(map(tuple, total.collect()))] or [np.zeros(1 << CELL_BITS, dtype=np.uint64)])
-    return np.minimum(cells, (1 << CELL_BITS) - 1).astype(np.uint32)
+    levels = np.zeros((parts, (1 << CELL_BITS) // parts), dtype=np.uint8)
+    for part, cells in total.toLocalIterator():
+        levels[part] = np.frombuffer(cells, dtype=np.uint8)
+    return levels.reshape(-1)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,7 +95,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         sizes = np.array([len(own) for own in sets])
         prefixes, marks = [], []
         for own in sets:
-            order = frequency.value[own >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(64 - CELL_BITS) | own >> np.uint64(CELL_BITS)
+            order = frequency.value[own >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(56) | (own << np.uint64(8)) >> np.uint64(8)
             length = similarity.prefix(len(own)) if len(own) else 0
             first = np.argpartition(order, length - 1)[:length] if 0 < length < len(own) else slice(None)
             prefixes.append(np.sort(own[first]).view(np.int64))

@@ -135,7 +135,8 @@ def score_outliers(scores: DataFrame, threshold: float = OUTLIER_THRESHOLD, accu
     Catches sentinel values and broken rows that NaN and zero-vector checks miss. Medians and
     median absolute deviations come from mergeable quantile sketches (two aggregate passes of
     one row per column each); the per-column statistics, one row per score column, are
-    broadcast to the exploded cells, and only flagged cells are returned.
+    broadcast to the exploded cells, and only flagged cells are returned. Where most cells of a
+    column are equal, its deviation is 0 and every cell that differs is an outlier.
     """
     cols = score_columns(scores)
     long = scores.select("path", "label", F.posexplode(score_array(cols)).alias("i", "v")).filter(
@@ -152,7 +153,7 @@ def score_outliers(scores: DataFrame, threshold: float = OUTLIER_THRESHOLD, accu
     scale = F.col("mad") * F.lit(MAD_SCALE)
     return (
         long.join(stats, on="i")
-        .filter((scale > 0) & (F.abs(F.col("v") - F.col("median")) > F.lit(threshold) * scale))
+        .filter(F.abs(F.col("v") - F.col("median")) > F.lit(threshold) * scale)
         .select("path", "label", "column_name", F.col("v").alias("value"), "median", "mad")
     )
 

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from pixelfold.functions import blas
 
 TIE = 1e-6
-# below this many rows per cluster, distinct vectors are counted exactly before seeding
-SMALL_ROWS = 100
 
 
 def _assign_fn(centres: np.ndarray, tie: float = TIE):
@@ -58,30 +56,25 @@ def _means(assigned: DataFrame, k: int, dim: int) -> tuple[np.ndarray, np.ndarra
     return means, counts
 
 
-def kmeans(items: DataFrame, k: int = 10, seed: int = 7, max_steps: int = 100) -> DataFrame:
-    """``id, label, cluster, distance`` for rows with ``vec array<double>``; clusters 0..k-1."""
+def kmeans(items: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
+    """``id, label, cluster, distance`` for rows with ``vec array<double>``; clusters 0..k-1.
+
+    There are fewer than ``k`` clusters only when there are fewer distinct vectors.
+    """
     items = items.select("id", "label", "vec").checkpoint(eager=True)
     first = items.first()
     if first is None:
         return items.sparkSession.createDataFrame([], "id string, label string, cluster int, distance double")
-    dim = len(first["vec"])
-    n = items.count()
-    if n <= SMALL_ROWS * k:
-        k = min(k, items.select("vec").distinct().count())
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="_v").fit(items.withColumn("_v", array_to_vector("vec")))
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()], dtype=np.float64)
-    # k-means|| seeds only distinct points, so fewer centres means fewer distinct vectors than k
-    kk = centres.shape[0]
-    for _ in range(max_steps):
+    while True:
         assigned = _assign(items, centres)
-        means, counts = _means(assigned, kk, dim)
-        empty = np.flatnonzero(counts == 0)
-        if empty.size:
-            far = assigned.orderBy(F.col("distance").desc(), "id").limit(int(empty.size)).collect()
-            for c, r in zip(empty, far):
-                means[c] = np.array(r["vec"])
-        elif np.allclose(means, centres, rtol=1e-12, atol=1e-12):
-            centres = means
-            break
+        means, counts = _means(assigned, len(centres), len(first["vec"]))
+        missing = k - np.count_nonzero(counts)
+        means = means[counts > 0]
+        if missing:
+            far = assigned.filter("distance > 0").orderBy(F.col("distance").desc(), "id").limit(1).collect()
+            means = np.concatenate([means, [np.array(row["vec"]) for row in far]]) if far else means
+        if means.shape == centres.shape and np.allclose(means, centres, rtol=1e-9, atol=1e-9):
+            return assigned.select("id", "label", "cluster", "distance")
         centres = means
-    return _assign(items, centres).select("id", "label", "cluster", "distance")

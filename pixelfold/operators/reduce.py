@@ -217,21 +217,44 @@ def sign_fix(loadings: np.ndarray, tie: float = SIGN_TIE) -> np.ndarray:
     return signs
 
 
+def leading_components(cov: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k largest eigenvalues with their vectors, by repeated multiplication of a k-column basis.
+
+    Works where the full decomposition fails, and needs less the smaller k is.
+    """
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(cov), k)))[0]
+    before = np.zeros(k)
+    for _ in range(10_000):
+        basis, upper = np.linalg.qr(cov @ basis)
+        values = np.abs(np.diag(upper))
+        if np.allclose(values, before, rtol=1e-13, atol=1e-15 * values.max()):
+            order = np.argsort(values)[::-1]
+            return values[order], basis[:, order]
+        before = values
+    raise np.linalg.LinAlgError(f"{k} components did not converge")
+
+
 def decompose(cov: np.ndarray, k: int, attempts: int = MAX_ATTEMPTS) -> Components:
     """Top-k eigenvectors of a covariance matrix, largest eigenvalue first, sign-fixed."""
     total = float(np.trace(cov))
     if not np.isfinite(total) or total <= 0:
         raise UnusableVectors("total variance is zero; components are undefined")
 
+    whole = True
+
     def fit(kk: int):
+        nonlocal whole
         with blas.single_thread():
+            if not whole:
+                return leading_components(cov, kk)
+            whole = False
             vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1]
         return vals[order], vecs[:, order[:kk]]
 
     (vals, vecs), used, tries = fit_with_fallback(fit, k, attempts)
     loadings = vecs * sign_fix(vecs)
-    all_ratios = vals / vals.sum()
+    all_ratios = vals / total
     return Components(loadings, all_ratios[:used], all_ratios, used, tries)
 
 
@@ -244,6 +267,8 @@ def project_fn(col: str, weights: np.ndarray, keep: list[str]):
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            if x.shape[1] != len(weights) or not np.isfinite(x).all():
+                raise UnusableVectors(f"every vector must have {len(weights)} finite values")
             out = pdf[keep].copy()
             out["scores"] = list(x @ weights)
             yield out
@@ -258,6 +283,8 @@ def scale_fn(col: str, inv_std: np.ndarray, keep: list[str]):
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf[col].to_numpy()).astype(np.float64)
+            if x.shape[1] != len(inv_std) or not np.isfinite(x).all():
+                raise UnusableVectors(f"every vector must have {len(inv_std)} finite values")
             out = pdf[keep].copy()
             out["scaled"] = list(x * inv_std)
             yield out

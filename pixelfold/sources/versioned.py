@@ -48,21 +48,15 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, root: str, batch: str | None = None) -> str:
+def write_version(df: DataFrame, root: str) -> str:
     """Writes ``df`` as a new version folder and commits it; returns the version folder.
 
-    Every attempt writes a fresh folder and nothing is ever deleted or overwritten. With a
-    ``batch`` name (for example a stream's batch id) the write is idempotent: when a version
-    of that batch is already committed, it is returned and nothing is written.
+    Every attempt writes a fresh folder and nothing is ever deleted or overwritten. Versions are
+    ordered by the time of writing, so a repeated stream batch simply commits its full report again.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
-    if batch is not None:
-        done = [v for v in committed_versions(spark, root) if v.startswith(f"{batch}-")]
-        if done:
-            return f"{root}/{done[-1]}"
-    prefix = batch if batch is not None else f"v-{time.time_ns():020d}"
-    version = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     folder = f"{root}/{version}"
     df.write.mode("errorifexists").parquet(folder)
     fs, marker = _fs(spark, f"{root}/{COMMITS}/{version}")

@@ -190,18 +190,24 @@ def test_grid_means_alignment_and_single_evaluation(spark):
 
 def test_all_invalid_batch_skips_model():
     calls = []
-    out = inference.map_valid([b"junk", None], lambda px: px, lambda items: calls.append(items))
-    assert out == [None, None] and calls == []
+    out = inference.predict_present(pd.Series([None, None], dtype=object), lambda px: px, lambda items: calls.append(items))
+    assert out.tolist() == [None, None] and calls == []
+
+
+def test_features_stay_with_their_row():
+    pixels = pd.Series([None, np.full((1, 1, 3), 4), None, np.full((1, 1, 3), 9)], dtype=object)
+    out = inference.predict_present(pixels, lambda px: px, lambda items: [[item[0, 0, 0]] for item in items])
+    assert [None if row is None else row.tolist() for row in out] == [None, [4.0], None, [9.0]]
 
 
 def test_model_error_is_not_null():
-    good = _png(np.zeros((2, 2, 3), dtype=np.uint8), 2)
+    good = pd.Series([np.zeros((2, 2, 3), dtype=np.uint8)])
 
     def broken(items):
         raise RuntimeError("model failed")
 
     with pytest.raises(RuntimeError):
-        inference.map_valid([good], lambda px: px, broken)
+        inference.predict_present(good, lambda px: px, broken)
 
 
 def test_validity_and_shapes(spark, tables, files):

@@ -46,10 +46,9 @@ def test_label_count_stream_restarts_where_it_stopped(spark):
     assert got == {"a": 2, "b": 1}
 
 
-def test_batch_commit_is_idempotent(spark):
+def test_latest_report_is_current(spark):
     root = tempfile.mkdtemp(prefix="pixelfold-versions-") + "/t"
-    df = spark.createDataFrame([("x", "l", [1.0])], SCHEMA)
-    first = versioned.write_version(df, root, batch="b-00000000000000000007")
-    again = versioned.write_version(df, root, batch="b-00000000000000000007")
-    assert first == again
-    assert len(versioned.committed_versions(spark, root)) == 1
+    for path in ("x", "y"):
+        versioned.write_version(spark.createDataFrame([(path, "l", [1.0])], SCHEMA), root)
+    assert [row.path for row in versioned.read_current(spark, root).collect()] == ["y"]
+    assert len(versioned.committed_versions(spark, root)) == 2

@@ -112,12 +112,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     frequent = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
     shared = postings.join(frequent, "shingle").select("shingle", "group").distinct().checkpoint()
     plain = chosen.drop("prefix").checkpoint()
-    groups = plain.groupBy("group").agg(F.min("member").alias("head"))
+    groups = plain.groupBy("group", "size").agg(F.min("member").alias("head"))
     posted = shared.join(groups, "group")
-    centres = posted.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("shingle", "head").alias("draw"), "head")).alias("centre"))
-    meeting = posted.join(centres, "shingle").select("shingle", "group", "head", F.col("centre.head").alias("centre")).checkpoint()
+    centres = posted.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("shingle", "head").alias("draw"), "head", "size")).alias("centre"))
+    meeting = posted.join(centres, "shingle").select("shingle", "group", "head", "size", F.col("centre.head").alias("centre"), F.col("centre.size").alias("centre_size")).checkpoint()
 
-    draws = meeting.filter("head != centre").groupBy("head").agg(F.min(F.struct("shingle", "centre")).alias("low"), F.max(F.struct("shingle", "centre")).alias("high"))
+    alike = 100 * F.least("size", "centre_size") >= similarity.percent * F.greatest("size", "centre_size")
+    draws = meeting.filter("head != centre").filter(alike).groupBy("head").agg(F.min(F.struct("shingle", "centre")).alias("low"), F.max(F.struct("shingle", "centre")).alias("high"))
     across = draws.select(F.col("head").alias("a"), F.explode(F.array("low.centre", "high.centre")).alias("b"))
     heads = plain.groupBy("group").agg(F.min("member").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     within = plain.join(heads, "group").filter("member != head").select(F.col("member").alias("a"), F.col("head").alias("b"))

@@ -123,8 +123,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     heads = plain.groupBy("group").agg(F.min("member").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     within = plain.join(heads, "group").filter("member != head").select(F.col("member").alias("a"), F.col("head").alias("b"))
     several = plain.join(meeting.select("group").union(heads.select("group")).distinct(), "group", "left_semi")
-    stored = _stored_sets(docs, several, similarity, id_col, text_col).checkpoint()
-    links = linked(across.union(within), stored, similarity).checkpoint()
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return linked(pairs, docs, similarity, id_col, text_col).checkpoint()
+
+    links = compare(across.union(within))
     first = components(links)
 
     placed = several.join(first, F.col("member") == F.col("id"), "left").select("member", "size", "group", F.coalesce("component", "member").alias("component")).checkpoint()
@@ -137,7 +140,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     pairs = left.join(right, "shingle").filter(close).select("group", "component", "other_group", "other_component").distinct()
     one = placed.select("group", "component", F.col("member").alias("a"))
     other = placed.select(F.col("group").alias("other_group"), F.col("component").alias("other_component"), F.col("member").alias("b"))
-    rest = linked(pairs.join(one, ["group", "component"]).join(other, ["other_group", "other_component"]).select("a", "b"), stored, similarity).checkpoint()
+    rest = compare(pairs.join(one, ["group", "component"]).join(other, ["other_group", "other_component"]).select("a", "b"))
     found = first if rest.isEmpty() else components(links.union(rest))
 
     reached = found.select(F.col("id").alias("member"), F.col("component"))
@@ -146,14 +149,14 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 
 def _stored_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Shingle sets of the documents that are to be compared, and of some others.
+    """Shingle sets of the documents whose ids are in `members`, and of a few others.
 
     A bitmap of fixed size tells most of the others apart where the texts are read, so no text is moved.
     """
     place = F.pmod(F.xxhash64("member"), F.lit(1 << BITMAP_BITS))
-    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(place, 32)))")).alias("bits")).toPandas()
+    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(place, 32)))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 5), dtype=np.uint32)
-    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +183,8 @@ def unpacked(data: bytes) -> np.ndarray:
     return hashes.view(np.uint64).reshape(-1)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a, b` whose sets are similar enough."""
+def linked(pairs: DataFrame, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """The pairs `a, b` of document ids whose shingle sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -192,7 +195,11 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
             found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
+    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
+    if distinct.isEmpty():
+        return distinct
+    members = distinct.select(F.explode(F.array("a", "b")).alias("member"))
+    sets = _stored_sets(docs, members, similarity, id_col, text_col).checkpoint()
     first = distinct.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
     both = first.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
     return both.filter(similar("left", "right")).select("a", "b")

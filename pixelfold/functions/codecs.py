@@ -39,6 +39,15 @@ def decode(data: bytes | None) -> np.ndarray | None:
     return None
 
 
+def encode_png(rgb: np.ndarray) -> bytes:
+    """A PNG file of 8-bit RGB pixels."""
+    height, width = rgb.shape[:2]
+    lines = np.zeros((height, 1 + 3 * width), dtype=np.uint8)
+    lines[:, 1:] = rgb.reshape(height, -1)
+    parts = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)), (b"IDAT", zlib.compress(lines.tobytes())), (b"IEND", b"")]
+    return PNG_SIGNATURE + b"".join(struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)) for kind, body in parts)
+
+
 def _png_chunks(data: bytes):
     pos = 8
     end = len(data)

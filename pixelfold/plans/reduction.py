@@ -300,6 +300,40 @@ def pca_scores_job(spark: SparkSession, tables_dir: str, k: int = reduce.DEFAULT
     return reduce.to_long(apply_reduction(rows, fit))
 
 
+def refit_check(rows: DataFrame, cutoff: str, k: int = reduce.DEFAULT_K, d: int = reduce.FEATURE_DIM) -> DataFrame:
+    """How much of the variation of older and newer vectors a reduction fitted on the older ones keeps.
+
+    ``rows`` holds ``modification_time, features``. Vectors written before ``cutoff`` (with its time zone)
+    give the deviations, the mean and the components. One row per group, 'old' and 'new': ``n``, ``k_used``
+    and ``retained``, the share of the squared lengths around the old mean that lies within the components.
+    Both shares follow from the groups' moments, so no vector is projected. A clearly lower share for 'new'
+    speaks for a new fit.
+    """
+    is_old = F.coalesce(F.col("modification_time") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    old, new = reduce.moments(rows.filter(is_old), "features", d), reduce.moments(rows.filter(~is_old), "features", d)
+    old.require_usable(d)
+    new.require_usable(d, minimum=0)
+    std, cov = reduce.scaled_covariance(old)
+    comps = reduce.decompose(cov, reduce.feasible_k(old.n, d, k))
+    inverse = reduce.inverse_std(std)
+
+    def retained(m: reduce.Moments) -> float | None:
+        shift = (m.mean - old.mean) * inverse
+        spread = m.scatter * np.outer(inverse, inverse) + m.n * np.outer(shift, shift)
+        total = float(np.trace(spread))
+        return float(np.sum(comps.loadings * (spread @ comps.loadings))) / total if total > 0 else None
+
+    report = [(name, m.n, comps.k, retained(m)) for name, m in (("old", old), ("new", new))]
+    return rows.sparkSession.createDataFrame(report, "group string, n long, k_used int, retained double")
+
+
+def refit_check_job(spark: SparkSession, tables_dir: str, cutoff: str = "2025-09-15 00:00:00+00:00") -> DataFrame:
+    """Whether scaling and PCA fitted on the images of before the cutoff still fit those written since."""
+    files = spark.read.parquet(table_path(tables_dir, "image_files")).groupBy("path").agg(F.min("modification_time").alias("modification_time"))
+    vectors = distinct_valid_rows(read_features(spark, tables_dir)).join(files, "path")
+    return refit_check(materialize(vectors.select("modification_time", "features")), cutoff)
+
+
 SCALER_STATS_SQL = """
 WITH d AS (SELECT DISTINCT ON (path) path, features FROM image_features WHERE features IS NOT NULL)
 SELECT (i - 1)::INTEGER AS dim, stddev_samp(features[i]::DOUBLE) AS std

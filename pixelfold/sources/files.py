@@ -10,8 +10,9 @@ stores with their connector, local files).
 from __future__ import annotations
 
 import logging
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import DEFAULT_SUFFIX, label_from_path
@@ -22,6 +23,9 @@ log = logging.getLogger("pixelfold.sources")
 MIB = 1024 * 1024
 SUCCESS_MARKER = "_SUCCESS"
 COMPACT_COLUMNS = ("path", "label", "content")
+# first and last marker of a JPEG file
+JPEG_START = b"\xff\xd8"
+JPEG_END = b"\xff\xd9"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -166,11 +170,12 @@ def file_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_images(spark: SparkSession, root: str, glob: str = f"*{DEFAULT_SUFFIX}") -> DataFrame:
-    """Files under ``root`` decoded by Spark's ``image`` source (the JVM's ImageIO, JPEG included).
+def read_images(spark: SparkSession, root: str | list[str], glob: str = f"*{DEFAULT_SUFFIX}") -> DataFrame:
+    """Files under ``root`` (a folder or a list of files) decoded by Spark's ``image`` source, JPEG included.
 
-    Columns: ``path, label, height, width, rgb``, with the same RGB layout as
-    ``images.decode_images``; files the JVM cannot decode get NULL pixels. The source
+    Columns: ``path, label, height, width, rgb``, with the same RGB layout as ``images.decode_images``
+    and the files that ``scan_files`` lists. Files that cannot be decoded get NULL pixels, and so do JPEG
+    files that are cut off, whose missing part the source would fill with gray. The source
     percent-encodes ``origin``, so ``+`` is protected before decoding the path.
     """
     from pixelfold.operators.images import jvm_to_rgb
@@ -184,10 +189,38 @@ def read_images(spark: SparkSession, root: str, glob: str = f"*{DEFAULT_SUFFIX}"
     )
     path = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
     img = raw.select(
-        path.alias("path"),
+        _plain_path(path).alias("key"),
         F.col("image.height").alias("h"),
         F.col("image.width").alias("w"),
         F.col("image.nChannels").alias("c"),
         F.col("image.data").alias("data"),
     )
-    return jvm_to_rgb(img).select("path", label_from_path("path").alias("label"), "height", "width", "rgb")
+    cut = is_jpeg("content") & ~F.endswith("content", F.lit(JPEG_END))
+    listed = scan_files(spark, root, glob).select("path", "label", _plain_path(F.col("path")).alias("key"), cut.alias("cut"))
+    whole = img.join(listed, "key").select("path", "label", *[F.when(~F.col("cut"), F.col(c)).alias(c) for c in ("h", "w", "c", "data")])
+    return jvm_to_rgb(whole)
+
+
+def is_jpeg(content: str) -> Column:
+    """True for bytes that begin like a JPEG file."""
+    return F.coalesce(F.startswith(content, F.lit(JPEG_START)), F.lit(False))
+
+
+def _plain_path(path: Column) -> Column:
+    """The path with one slash after its scheme where no host is named, as both file sources can write it."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def decode_sample(sample: DataFrame) -> DataFrame:
+    """Pixels of a sample of tree files: ``path, label, height, width, rgb``, NULL where a file is no whole image.
+
+    ``sample`` holds ``path, label, content``. PNG and BMP bytes are decoded as they are. JPEG files are read
+    once more from their paths, so they must still exist; the list of their paths passes through the driver,
+    so this is meant for samples with a bound per label. Whole trees go through ``read_images``.
+    """
+    from pixelfold.operators.images import decode_images
+
+    columns = ["path", "label", "height", "width", "rgb"]
+    decoded = decode_images(sample.filter(~is_jpeg("content"))).select(columns)
+    photos = [re.sub(r"([\\\[\]{}*?])", r"\\\1", row.path) for row in sample.filter(is_jpeg("content")).select("path").collect()]
+    return decoded.union(read_images(sample.sparkSession, photos, "*").select(columns)) if photos else decoded

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
@@ -48,10 +49,12 @@ def scan_texts(
 ) -> DataFrame:
     """One output row per document: its id, and the columns that `function(data, offsets)` returns for a slice of texts."""
     schema = T.StructType([T.StructField("doc_id", docs.select(column(id_col)).schema[0].dataType), *T._parse_datatype_string(fields)])
+    kinds = [to_arrow_type(field.dataType) for field in schema.fields[1:]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, data, offsets in slices(batches, slice_bytes):
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, function(data, offsets))], names=schema.names)
+            found = [pa.array(values).cast(kind) for values, kind in zip(function(data, offsets), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([ids, *found], names=schema.names)
 
     return docs.select(column(id_col).alias("doc_id"), column(text_col).cast("string").alias("text")).mapInArrow(run, schema)
 

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from pixelfold.llm import byte_bpe, exact_dedup, language, licenses, near_duplicates, packing, personal_data, quality, substring_dedup, token_counts
+from pixelfold.llm import byte_bpe, exact_dedup, language, licenses, near_duplicates, packing, personal_data, quality, substring_dedup, textbytes, token_counts
 from pixelfold.llm.tagger import Tagger
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -221,3 +221,9 @@ def test_license_statements(spark, empty):
     found = [tuple(row)[1:7] for row in licenses.scan_licenses(frame).orderBy("doc_id").collect()]
     assert found == [(6, 0, None, None, "", "mit"), (8, 3, 0, 5, "cc-by,reserved", "cc-by,reserved"), (5, 0, None, None, "", ""), (0, 0, None, None, "", ""), (8, 0, None, None, "", "apache-2.0")]
     assert rows(licenses.scan_licenses(empty)) == []
+
+
+def test_slices_without_any_value_keep_the_column_type(spark):
+    frame = spark.createDataFrame([(1, "a"), (2, ""), (3, "bcd")], "doc_id long, text string").coalesce(1)
+    sizes = textbytes.scan_texts(frame, lambda data, offsets: [[len(data) or None], [[1] * len(data)]], "size long, ones array<long>", slice_bytes=0)
+    assert rows(sizes) == [(1, 1, [1]), (2, None, []), (3, 3, [1, 1, 1])]

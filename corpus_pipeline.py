@@ -14,9 +14,8 @@ from pixelfold.llm import exact_dedup, near_duplicates, packing, personal_data,
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Null and empty texts go; rows that share an id stand or fall together."""
-    rejected = quality.judge(docs).filter("not kept").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    """Documents that pass the quality rules, each judged by its own text. Null and empty texts go."""
+    return quality.keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

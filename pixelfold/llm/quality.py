@@ -145,7 +145,12 @@ def judge(
     no rule of the cascade rejects them. One row comes out per input row, repeated rows included; null
     and empty texts have no words and fail; an empty table gives an empty result.
     """
-    ordered = order_rules(docs, rules, sample_rows, text_col)
+    measure = _measure(order_rules(docs, rules, sample_rows, text_col), min_words, max_repeated_pct)
+    return tb.scan_texts(docs, measure, f"{MEASURES}, base_failed boolean, kept boolean", id_col, text_col)
+
+
+def _measure(ordered: tuple[Rule, ...], min_words: int, max_repeated_pct: int) -> Callable[[np.ndarray, np.ndarray], list]:
+    """Function from a slice of texts to their measures, `base_failed` and `kept`."""
 
     def measure(data: np.ndarray, offsets: np.ndarray) -> list:
         repeated, words = repeated_words(data, offsets)
@@ -154,7 +159,26 @@ def judge(
         measures = [words, characters, tb.counts(tb.flags(SYMBOLS, data), offsets), duplicate_lines(data, offsets)[0], repeated]
         return [*measures, failed, cascade(data, offsets, ~failed, ordered)]
 
-    return tb.scan_texts(docs, measure, f"{MEASURES}, base_failed boolean, kept boolean", id_col, text_col)
+    return measure
+
+
+def keep_good(
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    min_words: int = 50,
+    max_repeated_pct: int = 50,
+    sample_rows: int = 2000,
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that `judge` keeps, with all their columns. Each row is judged by its own text, whatever its id."""
+    measure = _measure(order_rules(docs, rules, sample_rows, text_col), min_words, max_repeated_pct)
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts, texts], names=["id", "text"])
+        return pa.array(np.concatenate([np.zeros(0, dtype=bool), *[measure(data, offsets)[-1] for _, data, offsets in tb.slices(iter([batch]))]]))
+
+    return docs.filter(good(tb.column(text_col).cast("string")))
 
 
 def quality_verdicts(spark, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pixelfold.llm import byte_bpe, exact_dedup, language, licenses, near_duplicates, packing, personal_data, quality, substring_dedup, textbytes, token_counts
 from pixelfold.llm.tagger import Tagger
 
@@ -99,6 +100,13 @@ def test_order_of_rules_leaves_verdicts_alone(docs):
     assert rows(forth) == rows(back)
 
 
+def test_good_texts_stay_whatever_their_id(spark, empty):
+    good = [" ".join(f"word{chr(97 + k % 26)}{chr(97 + (k + i) // 26)}" for k in range(60)) for i in (0, 26)]
+    frame = spark.createDataFrame([(None, good[0], "a", 1), (None, "short", "b", 1), (7, good[1], "c", 1), (7, None, "d", 1), (8, "", "e", 1)], SCHEMA)
+    assert rows(corpus_pipeline.keep_good_quality(spark, frame, "")) == rows(frame.filter("extra in ('a', 'c')"))
+    assert rows(quality.keep_good(empty)) == []
+
+
 def test_patterns_for_personal_data():
     # Addresses and numbers are made up for the test.
     text = "mail a.b@mail.example.com+x@y.org or 10.0.0.256, 10.0.0.255, card 4111 1111 1111 1111, +1 (555) 555-0100."

@@ -13,6 +13,7 @@ byte; 1/2/4-bit grayscale and palette images are expanded), and uncompressed BMP
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 
@@ -20,6 +21,10 @@ import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 BMP_SIGNATURE = b"BM"
+JPEG_SIGNATURE = b"\xff\xd8"
+JPEG_END = 0xD9
+# a marker that ends a run of pixel data, which holds only escaped 0xFF bytes and restart markers
+JPEG_MARKER = re.compile(rb"\xff+([^\x00\xff\xd0-\xd7])")
 
 # PNG colour type -> samples per pixel
 PNG_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
@@ -39,6 +44,22 @@ def decode(data: bytes | None) -> np.ndarray | None:
     return None
 
 
+def is_cut_jpeg(data: bytes | None) -> bool:
+    """Whether a JPEG file stops before the end marker of its image.
+
+    Segments are skipped by their length, so the end of an embedded preview does not count. Bytes after the
+    end marker, such as padding or a second picture, play no part.
+    """
+    if not data or data[:2] != JPEG_SIGNATURE:
+        return False
+    at = 2
+    while found := JPEG_MARKER.search(data, at):
+        if found[1][0] == JPEG_END:
+            return False
+        at = found.end() + int.from_bytes(data[found.end() : found.end() + 2], "big")
+    return True
+
+
 def encode_png(rgb: np.ndarray) -> bytes:
     """A PNG file of 8-bit RGB pixels."""
     height, width = rgb.shape[:2]

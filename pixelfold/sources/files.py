@@ -23,9 +23,8 @@ log = logging.getLogger("pixelfold.sources")
 MIB = 1024 * 1024
 SUCCESS_MARKER = "_SUCCESS"
 COMPACT_COLUMNS = ("path", "label", "content")
-# first and last marker of a JPEG file
+# first marker of a JPEG file
 JPEG_START = b"\xff\xd8"
-JPEG_END = b"\xff\xd9"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -175,10 +174,10 @@ def read_images(spark: SparkSession, root: str | list[str], glob: str = f"*{DEFA
 
     Columns: ``path, label, height, width, rgb``, with the same RGB layout as ``images.decode_images``
     and the files that ``scan_files`` lists. Files that cannot be decoded get NULL pixels, and so do JPEG
-    files that are cut off, whose missing part the source would fill with gray. The source
-    percent-encodes ``origin``, so ``+`` is protected before decoding the path.
+    files that are cut off, whose missing part the source would fill with gray; bytes after the image's
+    end marker do no harm. The source percent-encodes ``origin``, so ``+`` is protected before decoding the path.
     """
-    from pixelfold.operators.images import jvm_to_rgb
+    from pixelfold.operators.images import cut_jpeg_udf, jvm_to_rgb
 
     raw = (
         spark.read.format("image")
@@ -195,8 +194,7 @@ def read_images(spark: SparkSession, root: str | list[str], glob: str = f"*{DEFA
         F.col("image.nChannels").alias("c"),
         F.col("image.data").alias("data"),
     )
-    cut = is_jpeg("content") & ~F.endswith("content", F.lit(JPEG_END))
-    listed = scan_files(spark, root, glob).select("path", "label", _plain_path(F.col("path")).alias("key"), cut.alias("cut"))
+    listed = scan_files(spark, root, glob).select("path", "label", _plain_path(F.col("path")).alias("key"), cut_jpeg_udf()("content").alias("cut"))
     whole = img.join(listed, "key").select("path", "label", *[F.when(~F.col("cut"), F.col(c)).alias(c) for c in ("h", "w", "c", "data")])
     return jvm_to_rgb(whole)
 

@@ -9,6 +9,7 @@ import pytest
 from pixelfold.functions import codecs
 from pixelfold.operators import images, inference
 from pixelfold.plans import reduction, tree_job
+from pixelfold.sources import files
 
 COLOURS = {"Apple 1": (200, 30, 40), "Pear+2": (60, 190, 50), "unsorted": (190, 40, 50)}
 
@@ -59,6 +60,22 @@ def test_unsorted_photos_get_the_nearest_category(spark, photos):
     assert len(found) == 3 and {r.predicted for r in found} == {"Apple 1"} and all(0 < r.distance < 60 for r in found)
 
 
+def test_photos_with_bytes_after_their_end_are_whole(spark):
+    root = tempfile.mkdtemp(prefix="pixelfold-trailers-")
+    _write_jpeg(spark, f"{root}/whole.jpg", COLOURS["Apple 1"])
+    with open(f"{root}/whole.jpg", "rb") as photo:
+        whole = photo.read()
+    # made-up files: padding, a second picture's start, and a cut photo that holds a whole preview in its header
+    preview = b"\xff\xe1" + (len(whole) + 2).to_bytes(2, "big") + whole
+    made = {"padded": whole + bytes(100), "second": whole + whole[:-20], "preview": whole[:2] + preview + whole[2:], "cut": whole[:2] + preview + whole[2:-20]}
+    for name, content in made.items():
+        with open(f"{root}/{name}.jpg", "wb") as photo:
+            photo.write(content)
+    found = {os.path.basename(r.path): r.rgb for r in files.read_images(spark, root, "*.jpg").collect()}
+    assert found.pop("cut.jpg") is None
+    assert len(found) == 4 and found["whole.jpg"] is not None and len(set(map(bytes, found.values()))) == 1
+
+
 def test_channel_stats_match_numpy(spark, tables_dir):
     listed = spark.read.parquet(f"{tables_dir}/image_files.parquet").select("content")
     pixels = np.concatenate([rgb.reshape(-1, 3) for row in listed.collect() if (rgb := codecs.decode(row.content)) is not None]) / 255

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pixelfold import session
 from pixelfold.llm import textbytes as tb
@@ -78,8 +77,23 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     """Component of every document: `doc_id, n_shingles, component_id`, the smallest id it reaches by links.
 
     Texts are compared in lower case (A-Z only), as words between ASCII white space. One row comes out per
-    input row. Null and empty texts have no shingles and no links. Rows that share an id share their links.
-    Rows without an id are left out of the search and have no component.
+    input row, linked by its own text even where rows share an id. Null and empty texts have no shingles and
+    no links. Rows without an id take part in links, but name no component and are given none.
+    """
+    found = _search(docs, similarity, id_col, text_col)
+    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("component_id"))
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Hash of a row's id and text, by which a row is found again when the documents are read anew."""
+    return F.xxhash64(tb.column(id_col), tb.column(text_col).cast("string"))
+
+
+def _search(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """Every row as `doc_id, key, n_shingles, first`, where `first` is the row that stands for its component.
+
+    That is the row with the smallest id, rows without an id last; `first` is null for texts without shingles.
+    Within the search, rows go by their numbers in the described table.
 
     Documents with equal sets are one candidate. Candidates with the same prefix and size form a group, and
     groups meet where they share a prefix shingle. First each group is compared with a few others only, one
@@ -103,11 +117,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         low, high = np.array(marks, dtype=np.uint64).reshape(-1, 2).T
         return [sizes, low.view(np.int64), high.view(np.int64), pa.array(prefixes, pa.list_(pa.int64()))]
 
-    described = tb.scan_texts(docs, describe, "n_shingles long, low long, high long, prefix array<long>", id_col, text_col).checkpoint()
+    named = docs.select(F.struct(tb.column(id_col).alias("doc_id"), _row_key(id_col, text_col).alias("key")).alias("row"), tb.column(text_col).alias("text"))
+    measured = tb.scan_texts(named, describe, "n_shingles long, low long, high long, prefix array<long>", "row", "text")
+    described = measured.select("doc_id.*", F.monotonically_increasing_id().alias("number"), "n_shingles", "low", "high", "prefix").checkpoint()
     sets = ["n_shingles", "low", "high"]
-    usable = described.filter("n_shingles > 0 and doc_id is not null")
-    leaders = usable.groupBy(*sets).agg(F.min("doc_id").alias("member"))
-    chosen = usable.join(leaders, sets).filter("doc_id = member").select("member", F.col("n_shingles").alias("size"), F.xxhash64("prefix", "n_shingles").alias("group"), "prefix")
+    usable = described.filter("n_shingles > 0")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "number")
+    leaders = usable.groupBy(*sets).agg(F.min(order).alias("first")).withColumn("member", F.col("first.number")).checkpoint()
+    keys = leaders.select("member", "first.key")
+    chosen = usable.join(leaders.select(*sets, "member"), sets).filter("number = member").select("member", F.col("n_shingles").alias("size"), F.xxhash64("prefix", "n_shingles").alias("group"), "prefix")
     postings = chosen.select("group", F.explode("prefix").alias("shingle"))
     frequent = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
     shared = postings.join(frequent, "shingle").select("shingle", "group").distinct().checkpoint()
@@ -125,7 +143,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     several = plain.join(meeting.select("group").union(heads.select("group")).distinct(), "group", "left_semi")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        return linked(pairs, docs, similarity, id_col, text_col).checkpoint()
+        return linked(pairs, keys, docs, similarity, id_col, text_col).checkpoint()
 
     links = compare(across.union(within))
     first = components(links)
@@ -143,33 +161,33 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     rest = compare(pairs.join(one, ["group", "component"]).join(other, ["other_group", "other_component"]).select("a", "b"))
     found = first if rest.isEmpty() else components(links.union(rest))
 
-    reached = found.select(F.col("id").alias("member"), F.col("component"))
-    classes = leaders.join(reached, "member", "left").select(*sets, F.coalesce("component", "member").alias("component"))
-    return described.join(classes, sets, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+    reached = leaders.join(found.withColumnRenamed("id", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    firsts = reached.groupBy("component").agg(F.min("first").alias("first"))
+    classes = reached.select(*sets, "component").join(firsts, "component").drop("component")
+    return described.join(classes, sets, "left").select("doc_id", "key", "n_shingles", "first")
 
 
 def _stored_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Shingle sets of the documents whose ids are in `members`, and of a few others.
+    """Shingle sets of the documents whose keys are in `members`, and of a few others: `key, shingles`.
 
     A bitmap of fixed size tells most of the others apart where the texts are read, so no text is moved.
     """
-    place = F.pmod(F.xxhash64("member"), F.lit(1 << BITMAP_BITS))
+    place = F.pmod("key", F.lit(1 << BITMAP_BITS))
     words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(place, 32)))")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 5), dtype=np.uint32)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for structs, data, offsets in tb.slices(batches):
-            at = structs.field("place").to_numpy(zero_copy_only=False).astype(np.int64)
+        for keys, data, offsets in tb.slices(batches):
+            at = keys.to_numpy(zero_copy_only=False) & ((1 << BITMAP_BITS) - 1)
             wanted = (shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
             sizes = np.diff(offsets)
             own = shingle_sets(data[np.repeat(wanted, sizes)], np.concatenate([[0], np.cumsum(sizes[wanted])]), similarity.words)
-            yield pa.RecordBatch.from_arrays([structs.field("id").filter(pa.array(wanted)), pa.array(list(map(packed, own)), pa.binary())], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([keys.filter(pa.array(wanted)), pa.array(list(map(packed, own)), pa.binary())], names=["key", "shingles"])
 
-    ids = docs.select(tb.column(id_col).alias("member"), tb.column(text_col).cast("string").alias("text")).filter("member is not null")
-    schema = T.StructType([T.StructField("doc_id", ids.schema["member"].dataType), T.StructField("shingles", T.BinaryType())])
-    return ids.select(F.struct(F.col("member").alias("id"), place.alias("place")).alias("row"), "text").mapInArrow(run, schema)
+    texts = docs.select(_row_key(id_col, text_col).alias("key"), tb.column(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(run, "key long, shingles binary")
 
 
 def packed(hashes: np.ndarray) -> bytes:
@@ -183,8 +201,8 @@ def unpacked(data: bytes) -> np.ndarray:
     return hashes.view(np.uint64).reshape(-1)
 
 
-def linked(pairs: DataFrame, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """The pairs `a, b` of document ids whose shingle sets are similar enough."""
+def linked(pairs: DataFrame, keys: DataFrame, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """The pairs `a, b` of members whose shingle sets are similar enough; `keys` has the row key of each `member`."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -195,21 +213,38 @@ def linked(pairs: DataFrame, docs: DataFrame, similarity: Similarity, id_col: st
             found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
-    if distinct.isEmpty():
-        return distinct
-    members = distinct.select(F.explode(F.array("a", "b")).alias("member"))
+    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
+    one, other = (keys.select(F.col("member").alias(name), F.col("key").alias(f"{name}_key")) for name in ("a", "b"))
+    keyed = distinct.join(one, "a").join(other, "b").checkpoint()
+    if keyed.isEmpty():
+        return keyed.select("a", "b")
+    members = keyed.select(F.explode(F.array("a_key", "b_key")).alias("key"))
     sets = _stored_sets(docs, members, similarity, id_col, text_col).checkpoint()
-    first = distinct.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-    both = first.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+    if not sets.groupBy("key").count().filter("count > 1").isEmpty():
+        sets = sets.dropDuplicates(["key"])
+    first = keyed.join(sets.select(F.col("key").alias("a_key"), F.col("shingles").alias("left")), "a_key")
+    both = first.join(sets.select(F.col("key").alias("b_key"), F.col("shingles").alias("right")), "b_key")
     return both.filter(similar("left", "right")).select("a", "b")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns; rows without an id stay."""
-    found = find_near_duplicates(docs, similarity, id_col, text_col)
-    gone = found.filter("doc_id != component_id").select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, tb.column(id_col) == F.col("__gone"), "left_anti")
+    """One document of each component, with all its columns: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by id and text. Texts without words stay.
+    """
+    found = _search(docs, similarity, id_col, text_col).filter("n_shingles > 0").select("doc_id", "key", F.col("first.key").alias("kept"), F.col("first.doc_id").alias("kept_id")).checkpoint()
+    stays = F.col("key").eqNullSafe(F.col("kept")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("doc_id").alias("__id"), F.col("key").alias("__key"))
+
+    same = tb.column(id_col).eqNullSafe(F.col("__id")) & (_row_key(id_col, text_col) == F.col("__key"))
+    gone = marked(found.filter(~stays))
+    repeated = marked(found.filter(stays).groupBy("doc_id", "key").count().filter("count > 1")).checkpoint()
+    if repeated.isEmpty():
+        return docs.join(gone, same, "left_anti")
+    once = docs.join(repeated, same, "left_semi").withColumn("__own_key", _row_key(id_col, text_col)).dropDuplicates([id_col, "__own_key"]).drop("__own_key")
+    return docs.join(gone.union(repeated), same, "left_anti").union(once)
 
 
 def near_duplicate_components(spark, tables_dir: str) -> DataFrame:

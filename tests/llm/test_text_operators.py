@@ -173,6 +173,19 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert rows(near_duplicates.find_near_duplicates(empty)) == []
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    one, other, third = ([f"{name}{k}" for k in range(60)] for name in "abc")
+    texts = [
+        (1, one), (5, [*one, "x"]), (5, other), (9, [*other, "x"]), (None, [*other, "y"]),
+        (None, third), (None, [*third, "x"]), (None, third), (7, None), (None, None),
+    ]
+    frame = spark.createDataFrame([(i, words and " ".join(words), None, 1) for i, words in texts], SCHEMA).repartition(3)
+    kept = near_duplicates.drop_near_duplicates(frame).collect()
+    assert sorted((row.doc_id or 0, (row.text or "-")[0]) for row in kept) == [(0, "-"), (0, "c"), (1, "a"), (5, "b"), (7, "-")]
+    found = near_duplicates.find_near_duplicates(frame).filter("n_shingles > 0 and doc_id is not null")
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(1, 1), (5, 1), (5, 5), (9, 5)]
+
+
 @pytest.mark.parametrize("moduli", [exact_dedup.MODULI, (7, 11)])
 def test_exact_copies_even_when_fingerprints_collide(docs, empty, moduli):
     groups = {}

@@ -46,10 +46,24 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return 10 * duplicate_lines(data, offsets)[1] > 3 * np.diff(offsets)
 
 
+def _in_unspaced_script(data: np.ndarray) -> np.ndarray:
+    """Flags of the first bytes of characters from scripts without spaces between words.
+
+    These are Chinese and Japanese with their punctuation, Thai, Lao, Tibetan, Burmese and Khmer.
+    """
+    second = np.append(data[1:], np.uint8(0))
+    southern = (data == 0xE0) & (second >= 0xB8) | (data == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    full_width = (data == 0xEF) & ((second == 0xBC) | (second == 0xBD))
+    return (data >= 0xE3) & (data <= 0xE9) | southern | full_width | (data == 0xF0) & (second >= 0xA0)
+
+
 def _odd_word_length(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts, _, firsts = tb.spans(tb.flags(tb.IN_WORD, data), offsets)
     characters, words = tb.counts(tb.flags(tb.IN_WORD, data) & tb.flags(tb.CHARACTER_START, data), offsets), np.diff(firsts)
-    return (characters < 2 * words) | (characters > 15 * words)
+    long = characters > 15 * words
+    if long.any():
+        long &= 2 * tb.counts(_in_unspaced_script(data), offsets) <= characters
+    return (characters < 2 * words) | long
 
 
 RULES = (

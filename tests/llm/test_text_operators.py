@@ -100,6 +100,15 @@ def test_order_of_rules_leaves_verdicts_alone(docs):
     assert rows(forth) == rows(back)
 
 
+def test_long_words_are_odd_only_in_scripts_with_spaces(spark):
+    # The texts are random characters, made up for the test.
+    draw = random.Random(5)
+    scripts = {"Chinese": (0x4E00, 0x9FA5), "Japanese": (0x3041, 0x30FA), "Thai": (0x0E01, 0x0E2E), "Burmese": (0x1000, 0x1020), "Latin": (0x61, 0x7A), "Russian": (0x430, 0x44F)}
+    texts = [(name, " ".join("".join(chr(draw.randint(*span)) for _ in range(25)) for _ in range(60))) for name, span in scripts.items()]
+    found = quality.judge(spark.createDataFrame(texts, "doc_id string, text string"))
+    assert {row.doc_id for row in found.filter("kept").collect()} == {"Chinese", "Japanese", "Thai", "Burmese"}
+
+
 def test_good_texts_stay_whatever_their_id(spark, empty):
     good = [" ".join(f"word{chr(97 + k % 26)}{chr(97 + (k + i) // 26)}" for k in range(60)) for i in (0, 26)]
     frame = spark.createDataFrame([(None, good[0], "a", 1), (None, "short", "b", 1), (7, good[1], "c", 1), (7, None, "d", 1), (8, "", "e", 1)], SCHEMA)

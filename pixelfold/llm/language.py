@@ -10,14 +10,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold.llm import textbytes as tb
 from pixelfold.llm.byte_bpe import texts_of
+from pixelfold.llm.linking import row_key
 
 WORDS = re.compile(r"[^\W\d_]+").findall
 LONGEST = 4
+SIZES = "1234"
 UNKNOWN = "und"
 
 
@@ -48,15 +50,17 @@ class Model:
         return np.zeros(len(self.languages), dtype=np.float32)
 
 
-def fit(docs: DataFrame, learn_from: Column, max_docs: int = 3000, max_entries: int = 200_000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Learn from at most about `max_docs` labelled documents, chosen by a hash of their id.
+def fit(docs: DataFrame, learn_from: Column, max_docs: int = 1000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
+    """Learn from at most `max_docs` labelled documents of each language, those with the smallest hashes.
 
-    Rows with a null text or language are left out. The `max_entries` most frequent words and n-grams
-    are kept, those seen once are not.
+    Every language with a labelled document is learned, whatever the number of documents. Rows with a null
+    text or language are left out.
     """
     known = docs.filter(learn_from & tb.column(lang_col).isNotNull() & tb.column(text_col).isNotNull())
-    share = min(1.0, max_docs / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64(tb.column(id_col)), F.lit(1_000_000)) < int(share * 1_000_000))
+    key, lang = row_key(id_col, text_col), tb.column(lang_col).cast("string")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    drawn = known.select(lang.alias("lang"), key.alias("key")).withColumn("place", place).filter(F.col("place") <= max_docs).select("key").distinct()
+    chosen = known.select(lang.alias("lang"), tb.column(text_col).cast("string").alias("text"), key.alias("key")).join(drawn, "key", "left_semi")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter] = {}
@@ -71,17 +75,16 @@ def fit(docs: DataFrame, learn_from: Column, max_docs: int = 3000, max_entries:
                         entries[f"{size}{gram}"] += n
             yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(entries), pa.string()), "entry": list(entries), "n": list(entries.values())})
 
-    texts = chosen.select(tb.column(lang_col).cast("string").alias("lang"), tb.column(text_col).cast("string").alias("text"))
-    counted = texts.mapInArrow(count, "lang string, entry string, n long").groupBy("entry", "lang").agg(F.sum("n").alias("n"))
+    counted = chosen.select("lang", "text").mapInArrow(count, "lang string, entry string, n long").groupBy("entry", "lang").agg(F.sum("n").alias("n"))
     by_entry = counted.groupBy("entry").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("total"))
-    entries = by_entry.filter("total > 1").orderBy(F.desc("total"), "entry").limit(max_entries).toPandas()
+    entries = by_entry.orderBy("entry").toPandas()
     languages = tuple(sorted({language for counts in entries["by_lang"] for language in counts}))
     column = {language: k for k, language in enumerate(languages)}
     counts = np.zeros((len(entries), len(languages)), dtype=np.float64)
     for row, by_lang in enumerate(entries["by_lang"]):
         for language, n in by_lang.items():
             counts[row, column[language]] = n
-    kind = np.array([int(entry[0]) if entry[0].isdigit() else 0 for entry in entries["entry"]], dtype=np.int64)
+    kind = np.array([int(entry[0]) if entry[0] in SIZES else 0 for entry in entries["entry"]], dtype=np.int64)
     for size in range(LONGEST + 1):
         rows = kind == size
         shares = np.log((counts[rows] + 0.5) / (counts[rows].sum(axis=0) + 0.5 * rows.sum() + 1))

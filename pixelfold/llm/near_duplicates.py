@@ -2,75 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelfold import session
+from pixelfold.llm import linking
 from pixelfold.llm import textbytes as tb
-from pixelfold.llm.components import components
-from pixelfold.llm.licenses import LOWER_CASE
+from pixelfold.llm.linking import Similarity, row_key
 
-CELL_BITS = 24
-BITMAP_BITS = 25
 
+def prefixes(sets: list[np.ndarray], similarity: Similarity) -> list[np.ndarray]:
+    """Keys of each shingle set, of which two linked sets have at least one in common.
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link when `100 * common >= percent * all` for their sets of `words`-word shingles."""
+    A set's shingles fall into cells by their hashes, a few to a cell, and the contents of a cell are one
+    element. Each shingle that only one of two sets holds changes one cell. So if linked sets can differ by
+    d shingles, their first d + 1 elements meet, in any order common to all sets. An element holds several
+    shingles, which texts of different origin hardly ever share. The number of cells is a power of two that
+    follows from the size; a set that can link to one with more cells has the keys for both numbers.
 
-    words: int = 5
-    percent: int = 80
-
-    def prefix(self, size: int) -> int:
-        """How many of a set's first shingles, in an order common to all sets, must meet those of any linked set."""
-        return size + self.percent * size // -100 + 1
-
-
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
-    """Sorted hashes of each text's distinct shingles; a shorter text is one shingle, an empty one none."""
-    lower = np.frombuffer(data.tobytes().translate(LOWER_CASE), dtype=np.uint8)
-    starts, ends, firsts = tb.spans(tb.flags(tb.IN_WORD, lower), offsets)
-    hashes = tb.span_hashes(lower, starts, ends)
-    at, windows = tb.window_hashes(hashes, firsts, words)
-    bounds = np.searchsorted(at, firsts)
-    number = np.diff(firsts)
-    sets = [np.unique(windows[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-    for row in np.flatnonzero((number > 0) & (number < words)):
-        sets[row] = tb.window_hashes(hashes[firsts[row] : firsts[row + 1]], np.array([0, number[row]]), int(number[row]))[1]
-    return sets
-
-
-def shingle_frequencies(docs: DataFrame, words: int, text_col: str = "text") -> np.ndarray:
-    """How often shingles occur, as a level from 0 to 255 for each of 2**24 cells of hashes, counted over all documents.
-
-    The levels grow with the logarithm of the count. They put rare shingles first in the common order. They
-    take the same room for any collection, and any order gives the same links.
+    Where sets have too few elements for that, the first single shingles are keys as well. Sets that can
+    link to equal ones only have no keys.
     """
-    parts = 64
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, dtype=np.uint32)
-        for _, data, offsets in tb.slices(batches):
-            found = np.concatenate(shingle_sets(data, offsets, words))
-            np.add.at(cells, found >> np.uint64(64 - CELL_BITS), np.uint32(1))
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "cells": [own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in np.split(cells, parts)]})
+    sizes = np.array([len(own) for own in sets], dtype=np.int64)
+    differ = similarity.may_differ(sizes)
+    per_cell = 0.45 * similarity.percent / (100 - similarity.percent) if similarity.percent < 100 else 1.0
+    own = _cell_bits(sizes, per_cell)
+    larger = _cell_bits(100 * sizes // similarity.percent, per_cell)
+    keys: list[list[np.ndarray]] = [[] for _ in sets]
+    few = np.zeros(len(sets), dtype=bool)
+    for more in range(int((larger - own).max(initial=-1)) + 1):
+        bits, rows = own + more, np.flatnonzero((differ > 0) & (own + more <= larger))
+        if not len(rows):
+            continue
+        hashes = np.concatenate([sets[row] for row in rows])
+        owner = np.repeat(rows, sizes[rows])
+        cell = (hashes >> np.uint64(1)) >> (63 - bits[owner]).astype(np.uint64)
+        starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (cell[1:] != cell[:-1])]))
+        elements, owner = tb.mix(np.add.reduceat(tb.mix(hashes), starts)), owner[starts]
+        order = np.lexsort((elements, owner))
+        elements, firsts = elements[order], np.append(np.searchsorted(owner, rows), len(owner))
+        few[rows] |= np.diff(firsts) <= differ[rows]
+        for row, first, last in zip(rows, firsts[:-1], firsts[1:], strict=True):
+            keys[row].append(elements[first : min(last, first + differ[row] + 1)])
+    for row in np.flatnonzero(few):
+        keys[row].append(tb.mix(sets[row][: similarity.prefix(int(sizes[row]))]))
+    return [np.concatenate([np.zeros(0, np.uint64), *own]) for own in keys]
+
+
+def _cell_bits(sizes: np.ndarray, per_cell: float) -> np.ndarray:
+    """Logarithm of the number of cells for sets of these sizes."""
+    return np.maximum(np.log2(np.maximum(sizes, 1) / per_cell).astype(np.int64), 0)
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(cells.as_py(), dtype=np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1) for cells in table.column("cells"))
-        return pa.table({"part": table.column("part")[:1], "cells": [np.minimum(16 * np.log2(1.0 + total), 255).astype(np.uint8).tobytes()]})
 
-    texts = docs.select(F.lit(0).alias("id"), tb.column(text_col).cast("string").alias("text"))
-    total = texts.mapInArrow(count, "part int, cells binary").groupBy("part").applyInArrow(add, "part int, cells binary")
-    levels = np.zeros((parts, (1 << CELL_BITS) // parts), dtype=np.uint8)
-    for part, cells in total.toLocalIterator():
-        levels[part] = np.frombuffer(cells, dtype=np.uint8)
-    return levels.reshape(-1)
+def _search(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+    return linking.search(docs, similarity, partial(prefixes, similarity=similarity), id_col, text_col)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -80,151 +67,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     input row, linked by its own text even where rows share an id. Null and empty texts have no shingles and
     no links. Rows without an id take part in links, but name no component and are given none.
     """
-    found = _search(docs, similarity, id_col, text_col)
-    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("component_id"))
-
-
-def _row_key(id_col: str, text_col: str) -> Column:
-    """Hash of a row's id and text, by which a row is found again when the documents are read anew."""
-    return F.xxhash64(tb.column(id_col), tb.column(text_col).cast("string"))
-
-
-def _search(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Every row as `doc_id, key, n_shingles, first`, where `first` is the row that stands for its component.
-
-    That is the row with the smallest id, rows without an id last; `first` is null for texts without shingles.
-    Within the search, rows go by their numbers in the described table.
-
-    Documents with equal sets are one candidate. Candidates with the same prefix and size form a group, and
-    groups meet where they share a prefix shingle. First each group is compared with a few others only, one
-    per shingle, which ties large families of copies together. Then all groups that still lie in different
-    components are paired, filtered by size, expanded to their members and compared.
-    """
-    spark = docs.sparkSession
-    session.shared_dir(spark)
-    frequency = spark.sparkContext.broadcast(shingle_frequencies(docs, similarity.words, text_col))
-
-    def describe(data: np.ndarray, offsets: np.ndarray) -> list:
-        sets = shingle_sets(data, offsets, similarity.words)
-        sizes = np.array([len(own) for own in sets])
-        prefixes, marks = [], []
-        for own in sets:
-            order = frequency.value[own >> np.uint64(64 - CELL_BITS)].astype(np.uint64) << np.uint64(56) | (own << np.uint64(8)) >> np.uint64(8)
-            length = similarity.prefix(len(own)) if len(own) else 0
-            first = np.argpartition(order, length - 1)[:length] if 0 < length < len(own) else slice(None)
-            prefixes.append(np.sort(own[first]).view(np.int64))
-            marks.append((int(own.sum(dtype=np.uint64)), int(tb.mix(own).sum(dtype=np.uint64))))
-        low, high = np.array(marks, dtype=np.uint64).reshape(-1, 2).T
-        return [sizes, low.view(np.int64), high.view(np.int64), pa.array(prefixes, pa.list_(pa.int64()))]
-
-    named = docs.select(F.struct(tb.column(id_col).alias("doc_id"), _row_key(id_col, text_col).alias("key")).alias("row"), tb.column(text_col).alias("text"))
-    measured = tb.scan_texts(named, describe, "n_shingles long, low long, high long, prefix array<long>", "row", "text")
-    described = measured.select("doc_id.*", F.monotonically_increasing_id().alias("number"), "n_shingles", "low", "high", "prefix").checkpoint()
-    sets = ["n_shingles", "low", "high"]
-    usable = described.filter("n_shingles > 0")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "number")
-    leaders = usable.groupBy(*sets).agg(F.min(order).alias("first")).withColumn("member", F.col("first.number")).checkpoint()
-    keys = leaders.select("member", "first.key")
-    chosen = usable.join(leaders.select(*sets, "member"), sets).filter("number = member").select("member", F.col("n_shingles").alias("size"), F.xxhash64("prefix", "n_shingles").alias("group"), "prefix")
-    postings = chosen.select("group", F.explode("prefix").alias("shingle"))
-    frequent = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-    shared = postings.join(frequent, "shingle").select("shingle", "group").distinct().checkpoint()
-    plain = chosen.drop("prefix").checkpoint()
-    groups = plain.groupBy("group", "size").agg(F.min("member").alias("head"))
-    posted = shared.join(groups, "group")
-    centres = posted.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("shingle", "head").alias("draw"), "head", "size")).alias("centre"))
-    meeting = posted.join(centres, "shingle").select("shingle", "group", "head", "size", F.col("centre.head").alias("centre"), F.col("centre.size").alias("centre_size")).checkpoint()
-
-    alike = 100 * F.least("size", "centre_size") >= similarity.percent * F.greatest("size", "centre_size")
-    draws = meeting.filter("head != centre").filter(alike).groupBy("head").agg(F.min(F.struct("shingle", "centre")).alias("low"), F.max(F.struct("shingle", "centre")).alias("high"))
-    across = draws.select(F.col("head").alias("a"), F.explode(F.array("low.centre", "high.centre")).alias("b"))
-    heads = plain.groupBy("group").agg(F.min("member").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    within = plain.join(heads, "group").filter("member != head").select(F.col("member").alias("a"), F.col("head").alias("b"))
-    several = plain.join(meeting.select("group").union(heads.select("group")).distinct(), "group", "left_semi")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        return linked(pairs, keys, docs, similarity, id_col, text_col).checkpoint()
-
-    links = compare(across.union(within))
-    first = components(links)
-
-    placed = several.join(first, F.col("member") == F.col("id"), "left").select("member", "size", "group", F.coalesce("component", "member").alias("component")).checkpoint()
-    parts = placed.groupBy("group", "size", "component").agg(F.count(F.lit(1)).alias("n"))
-    own = parts.select("group", "component", F.col("group").alias("shingle"), "size").union(meeting.select("group", "shingle").join(parts, "group").select("group", "component", "shingle", "size"))
-    split = own.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("shingle")
-    left = own.join(split, "shingle", "left_semi")
-    right = left.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("group", "component", "size")])
-    close = (F.col("component") < F.col("other_component")) & (100 * F.least("size", "other_size") >= similarity.percent * F.greatest("size", "other_size"))
-    pairs = left.join(right, "shingle").filter(close).select("group", "component", "other_group", "other_component").distinct()
-    one = placed.select("group", "component", F.col("member").alias("a"))
-    other = placed.select(F.col("group").alias("other_group"), F.col("component").alias("other_component"), F.col("member").alias("b"))
-    rest = compare(pairs.join(one, ["group", "component"]).join(other, ["other_group", "other_component"]).select("a", "b"))
-    found = first if rest.isEmpty() else components(links.union(rest))
-
-    reached = leaders.join(found.withColumnRenamed("id", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
-    firsts = reached.groupBy("component").agg(F.min("first").alias("first"))
-    classes = reached.select(*sets, "component").join(firsts, "component").drop("component")
-    return described.join(classes, sets, "left").select("doc_id", "key", "n_shingles", "first")
-
-
-def _stored_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Shingle sets of the documents whose keys are in `members`, and of a few others: `key, shingles`.
-
-    A bitmap of fixed size tells most of the others apart where the texts are read, so no text is moved.
-    """
-    place = F.pmod("key", F.lit(1 << BITMAP_BITS))
-    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(place, 32)))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 5), dtype=np.uint32)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, data, offsets in tb.slices(batches):
-            at = keys.to_numpy(zero_copy_only=False) & ((1 << BITMAP_BITS) - 1)
-            wanted = (shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1
-            sizes = np.diff(offsets)
-            own = shingle_sets(data[np.repeat(wanted, sizes)], np.concatenate([[0], np.cumsum(sizes[wanted])]), similarity.words)
-            yield pa.RecordBatch.from_arrays([keys.filter(pa.array(wanted)), pa.array(list(map(packed, own)), pa.binary())], names=["key", "shingles"])
-
-    texts = docs.select(_row_key(id_col, text_col).alias("key"), tb.column(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(run, "key long, shingles binary")
-
-
-def packed(hashes: np.ndarray) -> bytes:
-    """The upper five bytes of each sorted hash, enough to tell the shingles of two documents apart."""
-    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    hashes = np.zeros((len(data) // 5, 8), dtype=np.uint8)
-    hashes[:, 3:] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
-    return hashes.view(np.uint64).reshape(-1)
-
-
-def linked(pairs: DataFrame, keys: DataFrame, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """The pairs `a, b` of members whose shingle sets are similar enough; `keys` has the row key of each `member`."""
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for one, other in zip(left, right, strict=True):
-            one, other = unpacked(one), unpacked(other)
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
-        return pd.Series(found, dtype=bool)
-
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
-    one, other = (keys.select(F.col("member").alias(name), F.col("key").alias(f"{name}_key")) for name in ("a", "b"))
-    keyed = distinct.join(one, "a").join(other, "b").checkpoint()
-    if keyed.isEmpty():
-        return keyed.select("a", "b")
-    members = keyed.select(F.explode(F.array("a_key", "b_key")).alias("key"))
-    sets = _stored_sets(docs, members, similarity, id_col, text_col).checkpoint()
-    if not sets.groupBy("key").count().filter("count > 1").isEmpty():
-        sets = sets.dropDuplicates(["key"])
-    first = keyed.join(sets.select(F.col("key").alias("a_key"), F.col("shingles").alias("left")), "a_key")
-    both = first.join(sets.select(F.col("key").alias("b_key"), F.col("shingles").alias("right")), "b_key")
-    return both.filter(similar("left", "right")).select("a", "b")
+    return linking.component_ids(_search(docs, similarity, id_col, text_col))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -238,12 +81,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     def marked(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("doc_id").alias("__id"), F.col("key").alias("__key"))
 
-    same = tb.column(id_col).eqNullSafe(F.col("__id")) & (_row_key(id_col, text_col) == F.col("__key"))
+    same = tb.column(id_col).eqNullSafe(F.col("__id")) & (row_key(id_col, text_col) == F.col("__key"))
     gone = marked(found.filter(~stays))
     repeated = marked(found.filter(stays).groupBy("doc_id", "key").count().filter("count > 1")).checkpoint()
     if repeated.isEmpty():
         return docs.join(gone, same, "left_anti")
-    once = docs.join(repeated, same, "left_semi").withColumn("__own_key", _row_key(id_col, text_col)).dropDuplicates([id_col, "__own_key"]).drop("__own_key")
+    once = docs.join(repeated, same, "left_semi").withColumn("__own_key", row_key(id_col, text_col)).dropDuplicates([id_col, "__own_key"]).drop("__own_key")
     return docs.join(gone.union(repeated), same, "left_anti").union(once)
 
 

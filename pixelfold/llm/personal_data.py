@@ -69,7 +69,7 @@ def plausible(kind: int, text: str) -> bool:
     if kind == 0:
         return "@" in text[1:-1]
     if kind == 1:
-        return len(parts := re.split(r"[.:]", text)) >= 4 and all(part.isdigit() and len(part) < 4 and int(part) < 256 for part in parts[:4])
+        return len(parts := re.split(r"[.:]", text)) >= 4 and all(part.isdecimal() and len(part) < 4 and int(part) < 256 for part in parts[:4])
     return 12 <= len(digits) <= 19 and passes_luhn(digits) if kind == 2 else 10 <= len(digits) <= 15 and not text.isdigit()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -109,23 +110,23 @@ def repeated_words(data: np.ndarray, offsets: np.ndarray, size: int = 3) -> tupl
     return tb.counts(covered, firsts), np.diff(firsts)
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000, text_col: str = "text") -> tuple[Rule, ...]:
-    """Rules by rejected texts per second, best first, as measured on the first `sample_rows` documents.
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_bytes: int = 1 << 18, text_col: str = "text") -> tuple[Rule, ...]:
+    """Rules by rejected texts per second, best first, as measured on the first texts of every task.
 
+    A task tries the rules on about `sample_bytes` of its texts and sends only the sums.
     The sample only sets the order in which rules run. A document is kept when no rule rejects it, so
     the verdicts are the same in any order.
     """
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in tb.slices(batches):
+        for _, data, offsets in islice(tb.slices(batches, sample_bytes), 1):
             for k, rule in enumerate(rules):
                 began = time.perf_counter()
                 rejected = int(rule.rejects(data, offsets).sum())
                 yield pa.RecordBatch.from_pydict({"rule": pa.array([k], pa.int32()), "rejected": [rejected], "seconds": [time.perf_counter() - began]})
 
     text = tb.column(text_col).cast("string")
-    sample = docs.select(F.lit(0).alias("id"), text.alias("text")).limit(sample_rows)
-    found = sample.mapInArrow(trial, "rule int, rejected long, seconds double").groupBy("rule").agg(F.sum("rejected"), F.sum("seconds")).collect()
+    found = docs.select(F.lit(0).alias("id"), text.alias("text")).mapInArrow(trial, "rule int, rejected long, seconds double").groupBy("rule").agg(F.sum("rejected"), F.sum("seconds")).collect()
     gain = {k: rejected / max(seconds, 1e-9) for k, rejected, seconds in found}
     return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: -gain.get(k, 0.0)))
 
@@ -148,7 +149,7 @@ def judge(
     rules: tuple[Rule, ...] = RULES,
     min_words: int = 50,
     max_repeated_pct: int = 50,
-    sample_rows: int = 2000,
+    sample_bytes: int = 1 << 18,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -159,7 +160,7 @@ def judge(
     no rule of the cascade rejects them. One row comes out per input row, repeated rows included; null
     and empty texts have no words and fail; an empty table gives an empty result.
     """
-    measure = _measure(order_rules(docs, rules, sample_rows, text_col), min_words, max_repeated_pct)
+    measure = _measure(order_rules(docs, rules, sample_bytes, text_col), min_words, max_repeated_pct)
     return tb.scan_texts(docs, measure, f"{MEASURES}, base_failed boolean, kept boolean", id_col, text_col)
 
 
@@ -181,11 +182,11 @@ def keep_good(
     rules: tuple[Rule, ...] = RULES,
     min_words: int = 50,
     max_repeated_pct: int = 50,
-    sample_rows: int = 2000,
+    sample_bytes: int = 1 << 18,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that `judge` keeps, with all their columns. Each row is judged by its own text, whatever its id."""
-    measure = _measure(order_rules(docs, rules, sample_rows, text_col), min_words, max_repeated_pct)
+    measure = _measure(order_rules(docs, rules, sample_bytes, text_col), min_words, max_repeated_pct)
 
     @F.arrow_udf("boolean")
     def good(texts: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_BYTES = 1 << 21
+PIECE_BITS = 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -103,7 +104,7 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 @lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(bits: int = PIECE_BITS) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = np.ones(1 << bits, dtype=np.uint64), np.ones(1 << bits, dtype=np.uint64)
     for k in range(bits):
         half = 1 << k
@@ -119,20 +120,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    powers, inverses = _powers(max(21, len(codes).bit_length()))
-    total = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * powers[: len(codes)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+def _range_hashes(values: np.ndarray, added: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ranges of `values + added`, whose starts and ends both ascend.
+
+    The values are taken in pieces, so the tables of powers have one size for texts of any length. A range
+    that lies in several pieces is put together from its parts.
+    """
+    powers, inverses = _powers()
+    hashes = (ends - starts).astype(np.uint64)
+    for low in range(0, len(values), len(powers)):
+        codes = values[low : low + len(powers)].astype(np.uint64) + np.uint64(added)
+        total = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * powers[: len(codes)], out=total[1:])
+        inside = slice(np.searchsorted(ends, low, side="right"), np.searchsorted(starts, low + len(codes)))
+        first, last = np.maximum(starts[inside] - low, 0), np.minimum(ends[inside] - low, len(codes))
+        parts = (total[last] - total[first]) * inverses[first]
+        begun = np.flatnonzero(starts[inside] < low)
+        parts[begun] *= np.array([pow(_BASE, int(low - start), 1 << 64) for start in starts[inside][begun]], dtype=np.uint64)
+        hashes[inside] += parts
+    return mix(hashes)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the bytes of each span; equal bytes have equal hashes wherever they stand."""
-    return _range_hashes(data.astype(np.uint64) + np.uint64(0x5851F42D4C957F2D), starts, ends)
+    return _range_hashes(data, 0x5851F42D4C957F2D, starts, ends)
 
 
 def window_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word and hash of every run of `size` words that lies in one text."""
     text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
     at = np.flatnonzero(text[: max(0, len(words) - size + 1)] == text[size - 1 :])
-    return at, _range_hashes(words, at, at + size)
+    return at, _range_hashes(words, 0, at, at + size)

@@ -13,7 +13,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pixelfold.llm import byte_bpe, exact_dedup, language, licenses, near_duplicates, packing, personal_data, quality, substring_dedup, textbytes, token_counts
+from pixelfold.llm import byte_bpe, exact_dedup, language, licenses, linking, minhash, near_duplicates, packing, personal_data, quality, substring_dedup, textbytes, token_counts
 from pixelfold.llm.tagger import Tagger
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -172,8 +172,10 @@ def test_near_duplicate_components(spark, size, percent):
                 low, high = sorted((component[a], component[b]))
                 component = [low if own == high else own for own in component]
     frame = spark.createDataFrame([(i, text, None, 1) for i, text in enumerate(texts)], SCHEMA).repartition(3)
-    found = near_duplicates.find_near_duplicates(frame, near_duplicates.Similarity(size, percent))
-    assert rows(found) == sorted([(i, len(sets[i]), component[i]) for i in range(len(sets))], key=repr)
+    want = sorted([(i, len(sets[i]), component[i]) for i in range(len(sets))], key=repr)
+    assert rows(near_duplicates.find_near_duplicates(frame, near_duplicates.Similarity(size, percent))) == want
+    found = minhash.find_near_duplicates(frame, near_duplicates.Similarity(size, percent), bands=60, rows=2)
+    assert rows(found.drop("kept")) == want and found.filter("kept != (doc_id = component_id)").isEmpty()
 
 
 def test_near_duplicates_of_odd_rows(docs, empty):
@@ -182,6 +184,43 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert rows(near_duplicates.find_near_duplicates(empty)) == []
 
 
+def test_minhash_of_odd_rows(docs, empty):
+    found = minhash.find_near_duplicates(docs)
+    assert found.count() == docs.count() and found.filter("n_shingles = 0").select("kept").distinct().collect() == [(True,)]
+    assert rows(minhash.find_near_duplicates(empty)) == []
+
+
+def test_signatures_agree_as_often_as_sets_overlap():
+    draw = np.random.default_rng(3)
+    common = draw.integers(0, 1 << 63, 300, dtype=np.uint64)
+    one, other = (np.unique(np.concatenate([common, draw.integers(0, 1 << 63, 100, dtype=np.uint64)])) for _ in range(2))
+    left, right = minhash.signatures([one, other], 2000)
+    assert abs(np.mean(left == right) - 0.6) < 0.05
+
+
+def test_linked_sets_share_a_prefix_element():
+    draw = np.random.default_rng(4)
+    for percent in (60, 80, 90):
+        similarity = linking.Similarity(3, percent)
+        for size in (*range(1, 40), 300, 2000):
+            own = np.unique(draw.integers(0, 1 << 64, size, dtype=np.uint64))
+            differ = int(similarity.may_differ(len(own)))
+            removed = draw.integers(0, differ + 1)
+            added = (100 * (len(own) - removed)) // percent - len(own)
+            other = np.unique(np.concatenate([draw.permutation(own)[removed:], draw.integers(0, 1 << 64, max(added, 0), dtype=np.uint64)]))
+            common = len(np.intersect1d(own, other))
+            if 100 * common >= percent * (len(own) + len(other) - common) and common < max(len(own), len(other)):
+                assert len(np.intersect1d(*near_duplicates.prefixes([own, other], similarity)))
+
+
+def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 7)
+    monkeypatch.setattr(linking, "STAR_ROUNDS", 0)
+    frame = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i, i + 60))) for i in range(50)], "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(frame, linking.Similarity(1, 95))
+    assert {row.component_id for row in found.collect()} == {0}
+
+
 def test_one_near_copy_stays_whatever_the_ids(spark):
     one, other, third = ([f"{name}{k}" for k in range(60)] for name in "abc")
     texts = [
@@ -233,6 +272,27 @@ def test_crossing_tokens_go_to_the_larger_part():
     assert token_counts.attribute(starts, ends, cuts).tolist() == [0, 1, 1, 4]
 
 
+def test_hashes_of_long_texts_do_not_depend_on_their_place():
+    draw = np.random.default_rng(1)
+    piece = 1 << textbytes.PIECE_BITS
+    word, text = draw.integers(65, 90, 3000, dtype=np.uint8), draw.integers(65, 90, 3 * piece, dtype=np.uint8)
+    starts = np.array([5, piece - 1000, piece + 9000, 2 * piece - 3000])
+    for start in starts:
+        text[start : start + 3000] = word
+    assert len(set(textbytes.span_hashes(text, starts, starts + 3000).tolist())) == 1
+    assert textbytes.span_hashes(text, np.array([3]), np.array([3 * piece])) == textbytes.span_hashes(text[2:], np.array([1]), np.array([3 * piece - 2]))
+
+
+def test_superscript_digits_are_no_numbers(spark):
+    # The texts are made up for the test.
+    assert not personal_data.plausible(1, "91.211.183.\u00b2")
+    texts = [(i, f"the area is 10\u00b2 and {word}", lang) for i, (word, lang) in enumerate([("this", "en"), ("dieser", "de")] * 4)]
+    frame = spark.createDataFrame([*texts, (9, "rare words", "xx")], "doc_id long, text string, lang string")
+    model = language.fit(frame, language.F.lit(True), max_docs=2)
+    assert model.languages == ("de", "en", "xx")
+    assert [row.lang_pred for row in language.identify(frame, model).orderBy("doc_id").collect()] == ["en", "de"] * 4 + ["xx"]
+
+
 def test_languages(spark, empty):
     # The sentences are made up for the test.
     words = {"en": "the of and with this that from have", "de": "der und mit dieser nicht auch werden über"}

@@ -22,7 +22,6 @@ from pixelfold.llm.licenses import LOWER_CASE
 
 SKETCH_BITS = 2048
 BLOCK_MEMBERS = 1000
-STAR_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,8 @@ def search(docs: DataFrame, similarity: Similarity, keys_of: Callable[[list[np.n
 
     Rows with equal sets are one member, and members with equal keys and sizes form a group, which stands
     for them until groups that share a key are known. Their members are then tied together by comparing each
-    with two others. Only members that still lie in different components are paired, in blocks.
+    with two others, and each component with the nearest other one, as long as that finds links. Only members
+    that still lie in different components are then paired, in blocks.
     """
 
     def describe(data: np.ndarray, offsets: np.ndarray) -> list:
@@ -122,9 +122,11 @@ def _connect(docs: DataFrame, placed: DataFrame, keys: DataFrame, similarity: Si
     sets = _stored_sets(docs, placed.select("member").distinct().join(keys, "member"), similarity, id_col, text_col)
     links = sets.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
     found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    for draw in range(STAR_ROUNDS):
-        links = links.union(_linked(_stars(_by_component(placed, found), draw, similarity), sets, similarity)).checkpoint()
+    more = _linked(_stars(_by_component(placed, found), similarity), sets, similarity).checkpoint()
+    while not more.isEmpty():
+        links = links.union(more)
         found = components(links)
+        more = _linked(_close_pairs(_by_component(placed, found), sets, similarity, nearest=True), sets, similarity).checkpoint()
     rest = _linked(_close_pairs(_by_component(placed, found), sets, similarity), sets, similarity).checkpoint()
     return found if rest.isEmpty() else components(links.union(rest))
 
@@ -136,29 +138,30 @@ def _by_component(placed: DataFrame, found: DataFrame) -> DataFrame:
     return known.join(split.select("bucket", "n"), "bucket")
 
 
-def _stars(placed: DataFrame, draw: int, similarity: Similarity) -> DataFrame:
+def _stars(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """Up to two pairs `a, b` for each component: one of its members with one drawn from a bucket they share."""
-    drawn = F.struct(F.xxhash64("member", "bucket", F.lit(draw)).alias("draw"), "member", "size", "component")
+    drawn = F.struct(F.xxhash64("member", "bucket").alias("draw"), "member", "size", "component")
     hubs = placed.groupBy("bucket").agg(F.min(drawn).alias("hub"))
     met = placed.join(hubs, "bucket").filter((F.col("component") != F.col("hub.component")) & similarity.alike(F.col("size"), F.col("hub.size")))
-    pair = F.struct(F.xxhash64("bucket", F.lit(draw)).alias("draw"), F.col("member").alias("a"), F.col("hub.member").alias("b"))
+    pair = F.struct(F.xxhash64("bucket").alias("draw"), F.col("member").alias("a"), F.col("hub.member").alias("b"))
     ends = met.groupBy("component").agg(F.min(pair).alias("low"), F.max(pair).alias("high"))
     return ends.select(F.explode(F.array("low", "high")).alias("pair")).select("pair.a", "pair.b")
 
 
-def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity, nearest: bool = False) -> DataFrame:
     """Pairs `a, b` of members that share a bucket, lie in different components and may link by their sketches.
 
     A bucket is cut into blocks, and each task pairs two blocks, whatever the bucket's size. Where the
-    parities of two sketches differ, a shingle is in one set only, so no linked pair is turned away.
+    parities of two sketches differ, a shingle is in one set only, so no linked pair is turned away. With
+    `nearest`, each component gives only the pair that looks most alike, per task and run of rows.
     """
     percent = similarity.percent
     columns = ["bucket", "low", "high", "own", "member", "size", "component", "sketch"]
 
     def near(rows: pa.Table) -> pa.RecordBatch:
         values = {name: rows.column(name).to_numpy() for name in columns[:-1]}
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(rows), -1)
-        found = [np.zeros((2, 0), dtype=np.int64)]
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(rows), 2, -1)
+        found, distance = [np.zeros((2, 0), dtype=np.int64)], [np.zeros(0)]
         for step in range(1, len(rows)):
             one, other = ({name: own[part] for name, own in values.items()} for part in (slice(None, -step), slice(step, None)))
             same = (one["bucket"] == other["bucket"]) & (one["low"] == other["low"]) & (one["high"] == other["high"])
@@ -166,10 +169,17 @@ def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity) ->
                 break
             alike = 100 * np.minimum(one["size"], other["size"]) >= percent * np.maximum(one["size"], other["size"])
             at = np.flatnonzero(same & alike & (one["component"] != other["component"]) & ((one["low"] == one["high"]) | (one["own"] != other["own"])))
-            apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(axis=1, dtype=np.int64)
-            at = at[(100 + percent) * apart <= (100 - percent) * (one["size"][at] + other["size"][at])]
-            found.append(np.stack([values["member"][at], values["member"][at + step]]))
-        pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
+            apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(axis=2, dtype=np.int64).max(axis=1)
+            both = one["size"][at] + other["size"][at]
+            near = (100 + percent) * apart <= (100 - percent) * both
+            found.append(np.stack([at[near], at[near] + step]))
+            distance.append(apart[near] / both[near])
+        pairs = np.concatenate(found, axis=1)
+        if nearest:
+            order = np.argsort(np.concatenate(distance), kind="stable")
+            firsts = [np.unique(values["component"][side[order]], return_index=True)[1] for side in pairs]
+            pairs = pairs[:, order[np.concatenate(firsts)]]
+        pairs = np.unique(np.sort(values["member"][pairs], axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +201,13 @@ def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _sketches(sets: list[np.ndarray]) -> list[bytes]:
-    """Which of 2,048 cells hold an odd number of each set's shingles."""
+    """Which of 2,048 cells hold an odd number of each set's shingles, for two ways to deal them out."""
     sizes = [len(own) for own in sets]
-    cells = np.repeat(np.arange(len(sets)), sizes) * SKETCH_BITS + (np.concatenate([*sets, np.zeros(0, np.uint64)]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    odd = np.bincount(cells, minlength=len(sets) * SKETCH_BITS) & 1
-    return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(sets), SKETCH_BITS), axis=1)]
+    hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    first = np.repeat(np.arange(len(sets)), sizes) * 2 * SKETCH_BITS
+    dealt = [(hashes // np.uint64(SKETCH_BITS**way) % np.uint64(SKETCH_BITS)).astype(np.int64) + way * SKETCH_BITS for way in (0, 1)]
+    odd = np.bincount(np.concatenate([first + cells for cells in dealt]), minlength=len(sets) * 2 * SKETCH_BITS) & 1
+    return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(sets), -1), axis=1)]
 
 
 def _stored_sets(docs: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pixelfold.functions import blas
 
 TIE = 1e-6
+SAME = 1e-9
 
 
 def _assign_fn(centres: np.ndarray, tie: float = TIE):
@@ -41,17 +42,25 @@ def _assign(items: DataFrame, centres: np.ndarray) -> DataFrame:
     return items.mapInPandas(_assign_fn(centres), "id string, label string, vec array<double>, cluster int, distance double")
 
 
-def _means(assigned: DataFrame, k: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = (
-        assigned.select("cluster", F.posexplode("vec").alias("j", "v"))
-        .groupBy("cluster", "j")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"))
-        .collect()
-    )
+def _means(items: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and number of the rows nearest to each centre; every task adds up its own rows first."""
+    k, dim = centres.shape
+    assign = _assign_fn(centres)
+
+    def totals(batches):
+        counts, sums = np.zeros(k, dtype=np.int64), np.zeros((k, dim))
+        for pdf in assign(batches):
+            cluster = pdf["cluster"].to_numpy()
+            counts += np.bincount(cluster, minlength=k)
+            np.add.at(sums, cluster, np.stack(pdf["vec"].to_numpy()))
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"cluster": np.repeat(used, dim), "j": np.tile(np.arange(dim), len(used)), "n": np.repeat(counts[used], dim), "s": sums[used].ravel()})
+
+    rows = items.mapInPandas(totals, "cluster int, j int, n long, s double").groupBy("cluster", "j").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).collect()
     means = np.full((k, dim), np.nan)
     counts = np.zeros(k, dtype=np.int64)
     for r in rows:
-        means[r["cluster"], r["j"]] = r["m"]
+        means[r["cluster"], r["j"]] = r["s"] / r["n"]
         counts[r["cluster"]] = r["n"]
     return means, counts
 
@@ -67,14 +76,15 @@ def kmeans(items: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
         return items.sparkSession.createDataFrame([], "id string, label string, cluster int, distance double")
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="_v").fit(items.withColumn("_v", array_to_vector("vec")))
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()], dtype=np.float64)
+    # a mean of equal vectors can differ from them in its last bits
+    apart = F.col("distance") > SAME * (1 + F.sqrt(F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)))
     while True:
-        assigned = _assign(items, centres)
-        means, counts = _means(assigned, len(centres), len(first["vec"]))
+        means, counts = _means(items, centres)
         missing = k - np.count_nonzero(counts)
         means = means[counts > 0]
         if missing:
-            far = assigned.filter("distance > 0").orderBy(F.col("distance").desc(), "id").limit(1).collect()
+            far = _assign(items, centres).filter(apart).orderBy(F.col("distance").desc(), "id").limit(1).collect()
             means = np.concatenate([means, [np.array(row["vec"]) for row in far]]) if far else means
         if means.shape == centres.shape and np.allclose(means, centres, rtol=1e-9, atol=1e-9):
-            return assigned.select("id", "label", "cluster", "distance")
+            return _assign(items, centres).select("id", "label", "cluster", "distance")
         centres = means

@@ -21,6 +21,7 @@ from pixelfold.sources import versioned
 log = logging.getLogger("pixelfold.sources")
 
 MIB = 1024 * 1024
+BROADCAST_ROWS = 1_000_000
 SUCCESS_MARKER = "_SUCCESS"
 COMPACT_COLUMNS = ("path", "label", "content")
 # first marker of a JPEG file
@@ -176,6 +177,7 @@ def read_images(spark: SparkSession, root: str | list[str], glob: str = f"*{DEFA
     and the files that ``scan_files`` lists. Files that cannot be decoded get NULL pixels, and so do JPEG
     files that are cut off, whose missing part the source would fill with gray; bytes after the image's
     end marker do no harm. The source percent-encodes ``origin``, so ``+`` is protected before decoding the path.
+    Only the short list of empty and cut-off files is joined with the pixels, which are not shuffled for it.
     """
     from pixelfold.operators.images import cut_jpeg_udf, jvm_to_rgb
 
@@ -194,9 +196,12 @@ def read_images(spark: SparkSession, root: str | list[str], glob: str = f"*{DEFA
         F.col("image.nChannels").alias("c"),
         F.col("image.data").alias("data"),
     )
-    listed = scan_files(spark, root, glob).select("path", "label", _plain_path(F.col("path")).alias("key"), cut_jpeg_udf()("content").alias("cut"))
-    whole = img.join(listed, "key").select("path", "label", *[F.when(~F.col("cut"), F.col(c)).alias(c) for c in ("h", "w", "c", "data")])
-    return jvm_to_rgb(whole)
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
+    damage = stored.select(_plain_path(F.col("path")).alias("key"), (F.col("length") == 0).alias("empty"), cut_jpeg_udf()("content").alias("cut")).filter("empty or cut").checkpoint()
+    damage = F.broadcast(damage) if damage.count() <= BROADCAST_ROWS else damage
+    whole = img.join(damage, "key", "left").filter("empty is null or not empty")
+    pixels = [F.when(F.col("cut").isNull(), F.col(c)).alias(c) for c in ("h", "w", "c", "data")]
+    return jvm_to_rgb(whole.select(F.col("key").alias("path"), label_from_path("key").alias("label"), *pixels))
 
 
 def is_jpeg(content: str) -> Column:

@@ -5,7 +5,7 @@ finished version. A write puts the data in a new version folder first and create
 marker last; readers take the newest committed version. A run that stops before its
 marker leaves the previous version current, and a rerun simply writes another version.
 Replacing a table therefore never deletes anything: old versions stay in place for readers
-still using them, and removing them is a retention decision for the table's owner.
+still using them. A job can discard versions that it wrote itself; others are their owner's.
 """
 
 from __future__ import annotations
@@ -48,17 +48,63 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_draft(df: DataFrame, root: str) -> str:
+    """Writes ``df`` as a new version folder that readers do not see before ``commit``; returns the folder."""
+    folder = f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def _marker(folder: str) -> str:
+    root, version = folder.rsplit("/", 1)
+    return f"{root}/{COMMITS}/{version}"
+
+
+def commit(spark: SparkSession, folder: str) -> None:
+    """Makes a written version the current one."""
+    fs, marker = _fs(spark, _marker(folder))
+    fs.create(marker, False).close()
+
+
+def withdraw(spark: SparkSession, folder: str) -> None:
+    """Takes back the commit of a version that the caller wrote in this run; its data stays."""
+    fs, marker = _fs(spark, _marker(folder))
+    fs.delete(marker, False)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Deletes a version that the caller wrote in this run; readers lose sight of it before its data goes."""
+    withdraw(spark, folder)
+    fs, data = _fs(spark, folder)
+    fs.delete(data, True)
+
+
 def write_version(df: DataFrame, root: str) -> str:
     """Writes ``df`` as a new version folder and commits it; returns the version folder.
 
     Every attempt writes a fresh folder and nothing is ever deleted or overwritten. Versions are
     ordered by the time of writing, so a repeated stream batch simply commits its full report again.
     """
-    spark = df.sparkSession
-    root = root.rstrip("/")
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{root}/{version}"
-    df.write.mode("errorifexists").parquet(folder)
-    fs, marker = _fs(spark, f"{root}/{COMMITS}/{version}")
-    fs.create(marker, False).close()
+    folder = write_draft(df, root)
+    commit(df.sparkSession, folder)
     return folder
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Adds a stream's batch to the table at ``root``; a batch that was added before is left alone."""
+    fs, marker = _fs(df.sparkSession, f"{root.rstrip('/')}/{COMMITS}/batch-{batch_id:012d}")
+    if fs.exists(marker):
+        return
+    folder = write_draft(df, root)
+    stream = fs.create(marker, False)
+    stream.writeBytes(folder.rsplit("/", 1)[1])
+    stream.close()
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All batches added to the table at ``root``."""
+    root = root.rstrip("/")
+    folders = [row.value for row in spark.read.text(f"{root}/{COMMITS}/batch-*").collect()]
+    if not folders:
+        raise FileNotFoundError(f"no batch under {root}")
+    return spark.read.parquet(*[f"{root}/{folder}" for folder in sorted(folders)])

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from pixelfold import session
 from pixelfold.llm import textbytes as tb
+from pixelfold.llm.linking import keep_rows, row_key
 from pixelfold.llm.parts import ranges
 
 BASE = 1_000_003
@@ -127,12 +128,9 @@ def _differing(docs: DataFrame, suspects: DataFrame, moduli: tuple[int, int], id
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, one of each group, with all their columns."""
-    kept = find_copies(docs, id_col=id_col, text_col=text_col).filter("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
-    white_space = " " + "".join(map(chr, range(9, 14)))
-    digest = F.sha2(F.translate(F.coalesce(tb.column(text_col).cast("string"), F.lit("")), white_space, ""), 256)
-    own = docs.withColumn("__own_digest", digest)
-    same = tb.column(id_col).eqNullSafe(F.col("__id")) & (F.col("__own_digest") == F.col("__digest"))
-    return own.join(kept, same, "left_semi").dropDuplicates([id_col, "__own_digest"]).drop("__own_digest")
+    rows = docs.select(F.struct(tb.column(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key")).alias("row"), tb.column(text_col).alias("text"))
+    found = find_copies(rows, id_col="row").select("doc_id.*", F.col("kept").alias("stays"))
+    return keep_rows(docs, found, id_col, text_col)
 
 
 def exact_copies(spark, tables_dir: str) -> DataFrame:

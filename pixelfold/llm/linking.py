@@ -104,12 +104,20 @@ def search(docs: DataFrame, similarity: Similarity, keys_of: Callable[[list[np.n
 
 
 def _placed(described: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Members by the keys they share with others: `bucket, member, size`. Of keys with the same members, one is enough."""
+    """Members by the keys they share with others: `bucket, member, size`. Of keys with the same members, one is enough.
+
+    Only the first member of each group posts its keys. One aggregation finds the keys that are shared, and both
+    owners of those that two share; the keys of more owners are looked up once more where they are stored.
+    """
     members = leaders.select("group", "member", F.col("n_shingles").alias("size"))
-    heads = members.groupBy("group").agg(F.min("member").alias("number"), F.count(F.lit(1)).alias("n"))
-    posts = described.select("number", "group", "keys").join(heads.select("number"), "number", "left_semi").select("group", F.explode("keys").alias("bucket"))
-    shared = posts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    groups = posts.join(shared, "bucket", "left_semi").unionByName(heads.filter("n > 1").select("group", F.col("group").alias("bucket")))
+    heads = stored(members.groupBy("group").agg(F.min("member").alias("number"), F.count(F.lit(1)).alias("n")), "heads")
+    others = stored(described.select("number").join(heads.select("number"), "number", "left_anti"), "others")
+    posts = described.select("number", "keys").join(others, "number", "left_anti").select("number", F.explode("keys").alias("bucket"))
+    met = stored(posts.groupBy("bucket").agg(F.min("number").alias("low"), F.max("number").alias("high"), F.count(F.lit(1)).alias("n")).filter("low != high"), "met")
+    pairs = met.filter("n = 2").select("bucket", F.explode(F.array("low", "high")).alias("number"))
+    crowded = stored(met.filter("n > 2").select("bucket"), "crowded")
+    shared = pairs.unionByName(posts.join(crowded, "bucket", "left_semi").select("bucket", "number")).join(heads.select("number", "group"), "number").drop("number")
+    groups = shared.unionByName(heads.filter("n > 1").select("group", F.col("group").alias("bucket")))
     placed = stored(groups.distinct().join(members, "group").drop("group"), "placed")
     own = F.xxhash64("member")
     signs = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(own).alias("low"), F.sum(F.pmod(own, F.lit(1 << 31))).alias("high"))
@@ -246,6 +254,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     return both.filter(similar("left", "right")).select("a", "b")
 
 
+def keep_rows(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents without the rows that `judged`, as `doc_id, key, stays`, turns down; of equal rows one is left.
+
+    Rows are matched by id and row key. The list of rows to remove is written first, so that Spark sees its
+    size and sends a short one to the texts instead of moving them.
+    """
+    rows = stored(judged, "judged")
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("doc_id").alias("__id"), F.col("key").alias("__key"))
+
+    same = tb.column(id_col).eqNullSafe(F.col("__id")) & (row_key(id_col, text_col) == F.col("__key"))
+    repeated = stored(marked(rows.filter("stays").groupBy("doc_id", "key").count().filter("count > 1")), "repeated")
+    gone = stored(marked(rows.filter("not stays")).union(repeated), "removed")
+    left = docs.join(gone, same, "left_anti")
+    if repeated.isEmpty():
+        return left
+    once = docs.join(repeated, same, "left_semi").withColumn("__own_key", row_key(id_col, text_col)).dropDuplicates([id_col, "__own_key"]).drop("__own_key")
+    return left.union(once)
+
+
 def component_ids(found: DataFrame) -> DataFrame:
     """Result of a search as `doc_id, n_shingles, component_id`, the smallest id that each row reaches by links."""
     return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id")).alias("component_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelfold.llm import linking
 from pixelfold.llm import textbytes as tb
-from pixelfold.llm.linking import Similarity, row_key
+from pixelfold.llm.linking import Similarity
 
 
 def prefixes(sets: list[np.ndarray], similarity: Similarity) -> list[np.ndarray]:
@@ -75,19 +75,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     Rows are told apart by id and text. Texts without words stay.
     """
-    found = _search(docs, similarity, id_col, text_col).filter("n_shingles > 0").select("doc_id", "key", F.col("first.key").alias("kept"), F.col("first.doc_id").alias("kept_id")).checkpoint()
-    stays = F.col("key").eqNullSafe(F.col("kept")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-
-    def marked(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("doc_id").alias("__id"), F.col("key").alias("__key"))
-
-    same = tb.column(id_col).eqNullSafe(F.col("__id")) & (row_key(id_col, text_col) == F.col("__key"))
-    gone = marked(found.filter(~stays))
-    repeated = marked(found.filter(stays).groupBy("doc_id", "key").count().filter("count > 1")).checkpoint()
-    if repeated.isEmpty():
-        return docs.join(gone, same, "left_anti")
-    once = docs.join(repeated, same, "left_semi").withColumn("__own_key", row_key(id_col, text_col)).dropDuplicates([id_col, "__own_key"]).drop("__own_key")
-    return docs.join(gone.union(repeated), same, "left_anti").union(once)
+    found = _search(docs, similarity, id_col, text_col).filter("n_shingles > 0")
+    stays = F.col("key").eqNullSafe(F.col("first.key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    return linking.keep_rows(docs, found.select("doc_id", "key", stays.alias("stays")), id_col, text_col)
 
 
 def near_duplicate_components(spark, tables_dir: str) -> DataFrame:

@@ -70,6 +70,7 @@ def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
             last = min(last, len(batch))
             yield batch.column(0).slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             first = last
+    pa.default_memory_pool().release_unused()
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -237,7 +237,10 @@ def _stored_sets(docs: DataFrame, keys: DataFrame, similarity: Similarity, id_co
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a, b` of members whose shingle sets are similar enough."""
+    """The pairs `a, b` of members whose shingle sets are similar enough.
+
+    The pairs are written first: Spark sends a short list to the sets, and moves only the sets it names.
+    """
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -248,10 +251,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
             found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
-    first = distinct.join(sets.select(F.col("member").alias("a"), F.col("shingles").alias("left")), "a")
-    both = first.join(sets.select(F.col("member").alias("b"), F.col("shingles").alias("right")), "b")
-    return both.filter(similar("left", "right")).select("a", "b")
+    distinct = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct(), "pairs")
+    left, right = (distinct.join(sets.select(F.col("member").alias(end), F.col("shingles").alias(side)), end) for end, side in (("a", "left"), ("b", "right")))
+    return left.join(right, ["a", "b"]).filter(similar("left", "right")).select("a", "b")
 
 
 def keep_rows(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:

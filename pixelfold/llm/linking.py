@@ -125,17 +125,29 @@ def _placed(described: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _connect(docs: DataFrame, placed: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Components of the members in `placed`, as `id, component`; members without a link are absent."""
+    """Components of the members in `placed`, as `id, component`; members without a link are absent.
+
+    Small sketches of all these members turn most pairs away. Whole sets are made only for the pairs that are left.
+    """
+
+    def read(members: DataFrame, form: Callable[[list[np.ndarray]], list[bytes]], name: str) -> DataFrame:
+        return _members(docs, stored(members.join(keys, "member"), "members"), similarity, form, id_col, text_col).withColumnRenamed("data", name)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        distinct = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct(), "pairs")
+        sets = read(distinct.select(F.explode(F.array("a", "b")).alias("member")).distinct(), lambda own: [hashes.tobytes() for hashes in own], "shingles")
+        return _similar_pairs(distinct, sets, similarity).checkpoint()
+
     placed = stored(placed, "placed")
-    sets = _stored_sets(docs, placed.select("member").distinct().join(keys, "member"), similarity, id_col, text_col)
-    links = sets.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
+    sketches = read(placed.select("member").distinct(), _sketches, "sketch")
+    links = sketches.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
     found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    more = _linked(_stars(_by_component(placed, found), similarity), sets, similarity).checkpoint()
+    more = linked(_stars(_by_component(placed, found), sketches, similarity))
     while not more.isEmpty():
         links = links.union(more)
         found = components(links)
-        more = _linked(_close_pairs(_by_component(placed, found), sets, similarity, nearest=True), sets, similarity).checkpoint()
-    rest = _linked(_close_pairs(_by_component(placed, found), sets, similarity), sets, similarity).checkpoint()
+        more = linked(_close_pairs(_by_component(placed, found), sketches, similarity, nearest=True))
+    rest = linked(_close_pairs(_by_component(placed, found), sketches, similarity))
     return found if rest.isEmpty() else components(links.union(rest))
 
 
@@ -146,17 +158,33 @@ def _by_component(placed: DataFrame, found: DataFrame) -> DataFrame:
     return known.join(split.select("bucket", "n"), "bucket")
 
 
-def _stars(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Up to two pairs `a, b` for each component: one of its members with one drawn from a bucket they share."""
+def _stars(placed: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Up to two pairs `a, b` for each component: one of its members with one drawn from a bucket they share.
+
+    Pairs that cannot link by their sketches are left out.
+    """
+
+    @F.pandas_udf("boolean")
+    def near(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(side), dtype=np.uint64).reshape(len(side), 2, -1) for side in (left, right))
+        return pd.Series((100 + similarity.percent) * _apart(one, other) <= (100 - similarity.percent) * both.to_numpy())
+
     drawn = F.struct(F.xxhash64("member", "bucket").alias("draw"), "member", "size", "component")
     hubs = placed.groupBy("bucket").agg(F.min(drawn).alias("hub"))
     met = placed.join(hubs, "bucket").filter((F.col("component") != F.col("hub.component")) & similarity.alike(F.col("size"), F.col("hub.size")))
-    pair = F.struct(F.xxhash64("bucket").alias("draw"), F.col("member").alias("a"), F.col("hub.member").alias("b"))
+    pair = F.struct(F.xxhash64("bucket").alias("draw"), F.col("member").alias("a"), F.col("hub.member").alias("b"), (F.col("size") + F.col("hub.size")).alias("both"))
     ends = met.groupBy("component").agg(F.min(pair).alias("low"), F.max(pair).alias("high"))
-    return ends.select(F.explode(F.array("low", "high")).alias("pair")).select("pair.a", "pair.b")
+    pairs = ends.select(F.explode(F.array("low", "high")).alias("pair")).select("pair.*")
+    left, right = (sketches.select(F.col("member").alias(end), F.col("sketch").alias(side)) for end, side in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").filter(near("left", "right", "both")).select("a", "b")
+
+
+def _apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A number of shingles in which two sets differ at least, from their sketches."""
+    return np.bitwise_count(one ^ other).sum(axis=2, dtype=np.int64).max(axis=1)
 
 
-def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity, nearest: bool = False) -> DataFrame:
+def _close_pairs(placed: DataFrame, sketches: DataFrame, similarity: Similarity, nearest: bool = False) -> DataFrame:
     """Pairs `a, b` of members that share a bucket, lie in different components and may link by their sketches.
 
     A bucket is cut into blocks, and each task pairs two blocks, whatever the bucket's size. Where the
@@ -177,7 +205,7 @@ def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity, nea
                 break
             alike = 100 * np.minimum(one["size"], other["size"]) >= percent * np.maximum(one["size"], other["size"])
             at = np.flatnonzero(same & alike & (one["component"] != other["component"]) & ((one["low"] == one["high"]) | (one["own"] != other["own"])))
-            apart = np.bitwise_count(sketch[at] ^ sketch[at + step]).sum(axis=2, dtype=np.int64).max(axis=1)
+            apart = _apart(sketch[at], sketch[at + step])
             both = one["size"][at] + other["size"][at]
             near = (100 + percent) * apart <= (100 - percent) * both
             found.append(np.stack([at[near], at[near] + step]))
@@ -204,7 +232,7 @@ def _close_pairs(placed: DataFrame, sets: DataFrame, similarity: Similarity, nea
 
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
     sized = placed.withColumn("own", F.pmod(F.xxhash64("member"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    cut = sized.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(sets.select("member", "sketch"), "member")
+    cut = sized.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(sketches, "member")
     return cut.select(*columns).repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(run, "a long, b long")
 
 
@@ -218,8 +246,11 @@ def _sketches(sets: list[np.ndarray]) -> list[bytes]:
     return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(sets), -1), axis=1)]
 
 
-def _stored_sets(docs: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Shingle sets of the members with these row keys: `member, sketch, shingles`. Only their texts are read into sets."""
+def _members(docs: DataFrame, keys: DataFrame, similarity: Similarity, form: Callable[[list[np.ndarray]], list[bytes]], id_col: str, text_col: str) -> DataFrame:
+    """What `form` makes of the shingle sets of the members with these row keys: `member, data`.
+
+    The texts are read anew. A short list of keys is sent to them, so they are not moved.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -227,20 +258,16 @@ def _stored_sets(docs: DataFrame, keys: DataFrame, similarity: Similarity, id_co
             fresh = np.array([member not in seen and not seen.add(member) for member in members.to_pylist()], dtype=bool)
             sizes = np.diff(offsets)
             own = shingle_sets(data[np.repeat(fresh, sizes)], np.concatenate([[0], np.cumsum(sizes[fresh])]), similarity.words)
-            yield pa.RecordBatch.from_arrays([members.filter(pa.array(fresh)), pa.array(_sketches(own), pa.binary()), pa.array([s.tobytes() for s in own], pa.binary())], names=["member", "sketch", "shingles"])
+            yield pa.RecordBatch.from_arrays([members.filter(pa.array(fresh)), pa.array(form(own), pa.binary())], names=["member", "data"])
 
     texts = docs.select(row_key(id_col, text_col).alias("key"), tb.column(text_col).cast("string").alias("text"))
-    wanted = texts.join(keys, "key").select("member", "text")
-    sets = stored(wanted.mapInArrow(run, "member long, sketch binary, shingles binary"), "sets")
-    repeated = not sets.groupBy("member").count().filter("count > 1").isEmpty()
-    return sets.dropDuplicates(["member"]) if repeated else sets
+    found = stored(texts.join(keys, "key").select("member", "text").mapInArrow(run, "member long, data binary"), "sets")
+    repeated = not found.groupBy("member").count().filter("count > 1").isEmpty()
+    return found.dropDuplicates(["member"]) if repeated else found
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a, b` of members whose shingle sets are similar enough.
-
-    The pairs are written first: Spark sends a short list to the sets, and moves only the sets it names.
-    """
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs `a, b` of members whose shingle sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -251,8 +278,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
             found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    distinct = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct(), "pairs")
-    left, right = (distinct.join(sets.select(F.col("member").alias(end), F.col("shingles").alias(side)), end) for end, side in (("a", "left"), ("b", "right")))
+    left, right = (pairs.join(sets.select(F.col("member").alias(end), F.col("shingles").alias(side)), end) for end, side in (("a", "left"), ("b", "right")))
     return left.join(right, ["a", "b"]).filter(similar("left", "right")).select("a", "b")
 
 

@@ -215,7 +215,7 @@ def test_linked_sets_share_a_prefix_element():
 
 def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 7)
-    monkeypatch.setattr(linking, "_stars", lambda placed, similarity: placed.selectExpr("member a", "member b"))
+    monkeypatch.setattr(linking, "_stars", lambda placed, sketches, similarity: placed.selectExpr("member a", "member b"))
     frame = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(i, i + 60))) for i in range(50)], "doc_id long, text string")
     found = near_duplicates.find_near_duplicates(frame, linking.Similarity(1, 95))
     assert {row.component_id for row in found.collect()} == {0}

@@ -127,14 +127,21 @@ def _placed(described: DataFrame, leaders: DataFrame) -> DataFrame:
 def _connect(docs: DataFrame, placed: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Components of the members in `placed`, as `id, component`; members without a link are absent.
 
-    Small sketches of all these members turn most pairs away. Whole sets are made only for the pairs that are left.
+    Small sketches of all these members turn most pairs away. Whole sets are made only for the pairs that are left,
+    and no pair is compared twice.
     """
 
     def read(members: DataFrame, form: Callable[[list[np.ndarray]], list[bytes]], name: str) -> DataFrame:
         return _members(docs, stored(members.join(keys, "member"), "members"), similarity, form, id_col, text_col).withColumnRenamed("data", name)
 
+    compared: list[DataFrame] = []
+
     def linked(pairs: DataFrame) -> DataFrame:
-        distinct = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct(), "pairs")
+        distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct()
+        for known in compared:
+            distinct = distinct.join(known, ["a", "b"], "left_anti")
+        distinct = stored(distinct, "pairs")
+        compared.append(distinct)
         sets = read(distinct.select(F.explode(F.array("a", "b")).alias("member")).distinct(), lambda own: [hashes.tobytes() for hashes in own], "shingles")
         return _similar_pairs(distinct, sets, similarity).checkpoint()
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelfold.operators import catalog, features
 from pixelfold.session import new_folder, table_path
-from pixelfold.sources import store, versioned
+from pixelfold.sources import image_copy, store, versioned
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,9 +27,9 @@ def store_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_image_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refreshes a store whose current version is the old copy; returns the new version."""
+    """Refreshes a store that holds the old copy; returns its new rows."""
     root = new_folder(spark, "image-store")
-    versioned.write_version(_read(spark, tables_dir, "image_store").select("path", "label", "content"), root)
+    image_copy.replace(_read(spark, tables_dir, "image_store"), root)
     return store.refresh_store(root, _listed(spark, tables_dir))
 
 

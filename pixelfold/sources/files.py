@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import DEFAULT_SUFFIX, label_from_path
-from pixelfold.sources import versioned
+from pixelfold.sources import image_copy, versioned
 
 log = logging.getLogger("pixelfold.sources")
 
 MIB = 1024 * 1024
 BROADCAST_ROWS = 1_000_000
 SUCCESS_MARKER = "_SUCCESS"
-COMPACT_COLUMNS = ("path", "label", "content")
+COMPACT_COLUMNS = image_copy.COLUMNS
 # first marker of a JPEG file
 JPEG_START = b"\xff\xd8"
 
@@ -86,21 +86,21 @@ def has_copy(spark: SparkSession, path: str) -> bool:
 
 def read_copy(spark: SparkSession, path: str) -> DataFrame:
     """The current committed version under ``path``, or the plain Parquet folder itself."""
-    current = versioned.current_path(spark, path)
-    return read_table(spark, current if current is not None else path)
+    return image_copy.read(spark, path)
 
 
-def compact(df: DataFrame, path: str) -> str | None:
-    """Writes ``path, label, content`` as a new committed version of the copy at ``path``.
+def compact(df: DataFrame, path: str) -> bool:
+    """Makes ``path, label, content`` the current rows of the copy at ``path``.
 
     The previous copy stays readable until the new one is committed and is never deleted.
-    A failed write is reported and returns None instead of raising.
+    A failed write is reported and returns False instead of raising.
     """
     try:
-        return versioned.write_version(df.select(*COMPACT_COLUMNS), path)
+        image_copy.replace(df, path)
+        return True
     except Exception as exc:  # the caller goes on from the listing; the next run retries the copy
         log.warning("could not write the compacted copy to %s: %s", path, exc)
-        return None
+        return False
 
 
 def compact_tree(spark: SparkSession, root: str, compact_path: str, glob: str = f"*{DEFAULT_SUFFIX}") -> DataFrame:
@@ -109,10 +109,7 @@ def compact_tree(spark: SparkSession, root: str, compact_path: str, glob: str =
     If the copy cannot be written the failure is logged and the listing itself is returned.
     """
     listing = scan_files(spark, root, glob).select(*COMPACT_COLUMNS)
-    folder = compact(listing, compact_path)
-    if folder is not None:
-        return read_table(spark, folder).select(*COMPACT_COLUMNS)
-    return listing
+    return read_copy(spark, compact_path) if compact(listing, compact_path) else listing
 
 
 def load_images(
@@ -125,12 +122,15 @@ def load_images(
     """Compacted-first load of ``path, label, content``.
 
     With a finished copy present (a committed version, or a Parquet folder with its
-    ``_SUCCESS`` marker) and ``refresh`` false, the copy is read and the tree is not touched.
-    Otherwise the tree is listed, a new copy is committed, and the freshly written copy is
-    returned, so the tree is read only once.
+    ``_SUCCESS`` marker) and ``refresh`` false, the copy is read and the tree is not touched;
+    rows that a stream or a refresh put there are among its rows. With ``refresh``, the parts of
+    the copy that differ from the tree are written anew. Without a copy, the tree is listed once,
+    and the freshly written copy is returned.
     """
-    if not refresh and has_copy(spark, compact_path):
+    if has_copy(spark, compact_path):
         try:
+            if refresh:
+                image_copy.refresh(scan_files(spark, root, glob), compact_path)
             return read_copy(spark, compact_path).select(*COMPACT_COLUMNS)
         except Exception as exc:  # an unreadable copy counts as absent
             log.warning("compacted copy at %s is unreadable: %s", compact_path, exc)

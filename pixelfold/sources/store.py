@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelfold.functions.paths import label_from_path
-from pixelfold.sources import versioned
+from pixelfold.sources import image_copy
 
 STATUS_ADDED = "added"
 STATUS_REMOVED = "removed"
@@ -53,16 +53,13 @@ def store_changes(store: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def refresh_store(store_root: str, listed: DataFrame) -> DataFrame:
-    """Brings the versioned store at ``store_root`` up to date with the tree listing.
+    """Brings the store at ``store_root`` up to date with the tree listing and returns its rows.
 
     The result is the upsert of the listing into the store by path, with rows of vanished
-    files deleted: every listed path with the tree's current bytes, nothing else. Comparing
-    bytes means reading every listed file anyway, so the new version is written straight
-    from that one read, with no join and no shuffle of image bytes; a keyed merge would
-    shuffle the bytes of both sides to produce the same rows. The version is committed last,
-    so the store stays readable and complete and an interrupted run leaves the old version
-    current. ``store_changes`` reports what changed, from digests only.
+    files deleted: every listed path with the tree's current bytes, nothing else. Only buckets
+    of the store whose digests differ are written anew. They are committed last and together,
+    so the store stays readable and complete, and an interrupted run leaves the old rows current.
+    ``store_changes`` reports what changed.
     """
-    spark = listed.sparkSession
-    folder = versioned.write_version(listed.select("path", label_from_path("path").alias("label"), "content"), store_root)
-    return spark.read.parquet(folder)
+    image_copy.refresh(listed.select("path", label_from_path("path").alias("label"), "content"), store_root)
+    return image_copy.read(listed.sparkSession, store_root)

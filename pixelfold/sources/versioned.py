@@ -90,6 +90,41 @@ def write_version(df: DataFrame, root: str) -> str:
     return folder
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, path = _fs(spark, folder)
+    return [str(status.getPath().getName()) for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def read_marker(spark: SparkSession, root: str, version: str) -> str:
+    """Text in a version's marker; empty for versions that are plain folders."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{COMMITS}/{version}")
+    stream = fs.open(marker)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def commit_after(spark: SparkSession, root: str, before: str | None, text: str) -> bool:
+    """Commits a version that its marker's text describes, as the next one after ``before``.
+
+    Returns False, and commits nothing, if another writer has taken that place. This needs storage that does not
+    rename a file onto an existing one, such as HDFS; elsewhere, let one writer at a time change a table.
+    """
+    commits = f"{root.rstrip('/')}/{COMMITS}"
+    fs, marker = _fs(spark, f"{commits}/v-{int(before[2:22]) + 1 if before else 0:020d}")
+    _, draft = _fs(spark, f"{root.rstrip('/')}/_drafts/{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    fs.mkdirs(marker.getParent())
+    if current_version(spark, root) == before and not fs.exists(marker) and fs.rename(draft, marker):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Adds a stream's batch to the table at ``root``; a batch that was added before is left alone."""
     fs, marker = _fs(df.sparkSession, f"{root.rstrip('/')}/{COMMITS}/batch-{batch_id:012d}")

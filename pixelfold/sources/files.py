@@ -190,14 +190,14 @@ def read_images(spark: SparkSession, root: str | list[str], glob: str = f"*{DEFA
     )
     path = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
     img = raw.select(
-        _plain_path(path).alias("key"),
+        plain_path(path).alias("key"),
         F.col("image.height").alias("h"),
         F.col("image.width").alias("w"),
         F.col("image.nChannels").alias("c"),
         F.col("image.data").alias("data"),
     )
     stored = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(root)
-    damage = stored.select(_plain_path(F.col("path")).alias("key"), (F.col("length") == 0).alias("empty"), cut_jpeg_udf()("content").alias("cut")).filter("empty or cut").checkpoint()
+    damage = stored.select(plain_path(F.col("path")).alias("key"), (F.col("length") == 0).alias("empty"), cut_jpeg_udf()("content").alias("cut")).filter("empty or cut").checkpoint()
     damage = F.broadcast(damage) if damage.count() <= BROADCAST_ROWS else damage
     whole = img.join(damage, "key", "left").filter("empty is null or not empty")
     pixels = [F.when(F.col("cut").isNull(), F.col(c)).alias(c) for c in ("h", "w", "c", "data")]
@@ -209,7 +209,7 @@ def is_jpeg(content: str) -> Column:
     return F.coalesce(F.startswith(content, F.lit(JPEG_START)), F.lit(False))
 
 
-def _plain_path(path: Column) -> Column:
+def plain_path(path: Column) -> Column:
     """The path with one slash after its scheme where no host is named, as both file sources can write it."""
     return F.regexp_replace(path, "^file:/+", "file:/")
 

@@ -87,16 +87,17 @@ def search(docs: DataFrame, similarity: Similarity, keys_of: Callable[[list[np.n
         sets = shingle_sets(data, offsets, similarity.words)
         marks = [(int(own.sum(dtype=np.uint64)), int(tb.mix(own).sum(dtype=np.uint64))) for own in sets]
         low, high = np.array(marks, dtype=np.uint64).reshape(-1, 2).T
-        return [np.array([len(own) for own in sets]), low.view(np.int64), high.view(np.int64), pa.array([keys.view(np.int64) for keys in keys_of(sets)], pa.list_(pa.int64()))]
+        return [np.array([len(own) for own in sets]), low.view(np.int64), high.view(np.int64), pa.array([keys.view(np.int64) for keys in keys_of(sets)], pa.list_(pa.int64())), pa.array(_sketches(sets), pa.binary())]
 
     named = docs.select(F.struct(tb.column(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key")).alias("row"), tb.column(text_col).alias("text"))
-    measured = tb.scan_texts(named, describe, "n_shingles long, low long, high long, keys array<long>", "row", "text")
-    described = stored(measured.select("doc_id.*", F.monotonically_increasing_id().alias("number"), "n_shingles", "low", "high", F.xxhash64("keys", "n_shingles").alias("group"), "keys"), "described")
+    measured = tb.scan_texts(named, describe, "n_shingles long, low long, high long, keys array<long>, sketch binary", "row", "text")
+    described = stored(measured.select("doc_id.*", F.monotonically_increasing_id().alias("number"), "n_shingles", "low", "high", F.xxhash64("keys", "n_shingles").alias("group"), "keys", "sketch"), "described")
     sets = ["n_shingles", "low", "high"]
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "number")
     leaders = stored(described.filter("n_shingles > 0").groupBy(*sets, "group").agg(F.min(order).alias("first")).withColumn("member", F.col("first.number")), "leaders")
 
-    found = _connect(docs, _placed(described, leaders), leaders.select("member", "first.key"), similarity, id_col, text_col)
+    sketches = described.select(F.col("number").alias("member"), "sketch")
+    found = _connect(docs, _placed(described, leaders), sketches, leaders.select("member", "first.key"), similarity, id_col, text_col)
     reached = leaders.join(found.withColumnRenamed("id", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
     firsts = reached.groupBy("component").agg(F.min("first").alias("first"))
     classes = reached.select(*sets, "component").join(firsts, "component").drop("component")
@@ -124,16 +125,13 @@ def _placed(described: DataFrame, leaders: DataFrame) -> DataFrame:
     return placed.join(signs.groupBy("n", "low", "high").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket", "left_semi")
 
 
-def _connect(docs: DataFrame, placed: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+def _connect(docs: DataFrame, placed: DataFrame, sketches: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Components of the members in `placed`, as `id, component`; members without a link are absent.
 
-    Small sketches of all these members turn most pairs away. Whole sets are made only for the pairs that are left,
+    Small sketches turn most pairs away. Whole sets are made only for the pairs that are left,
     and no pair is compared twice.
     """
 
-    def read(members: DataFrame, form: Callable[[list[np.ndarray]], list[bytes]], name: str) -> DataFrame:
-        return _members(docs, stored(members.join(keys, "member"), "members"), similarity, form, id_col, text_col).withColumnRenamed("data", name)
-
     compared: list[DataFrame] = []
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -142,11 +140,11 @@ def _connect(docs: DataFrame, placed: DataFrame, keys: DataFrame, similarity: Si
             distinct = distinct.join(known, ["a", "b"], "left_anti")
         distinct = stored(distinct, "pairs")
         compared.append(distinct)
-        sets = read(distinct.select(F.explode(F.array("a", "b")).alias("member")).distinct(), lambda own: [hashes.tobytes() for hashes in own], "shingles")
-        return _similar_pairs(distinct, sets, similarity).checkpoint()
+        members = stored(distinct.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(keys, "member"), "members")
+        return _similar_pairs(distinct, _whole_sets(docs, members, similarity, id_col, text_col), similarity).checkpoint()
 
     placed = stored(placed, "placed")
-    sketches = read(placed.select("member").distinct(), _sketches, "sketch")
+    sketches = stored(sketches.join(placed.select("member").distinct(), "member", "left_semi"), "sketches")
     links = sketches.select(F.col("member").alias("a"), F.col("member").alias("b")).limit(0)
     found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     more = linked(_stars(_by_component(placed, found), sketches, similarity))
@@ -160,7 +158,8 @@ def _connect(docs: DataFrame, placed: DataFrame, keys: DataFrame, similarity: Si
 
 def _by_component(placed: DataFrame, found: DataFrame) -> DataFrame:
     """`placed` with each member's component, without the buckets that lie in one component."""
-    known = placed.join(found.withColumnRenamed("id", "member"), "member", "left").withColumn("component", F.coalesce("component", "member")).checkpoint()
+    known = placed.join(found.withColumnRenamed("id", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    known = stored(known, "known")
     split = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).filter("low != high")
     return known.join(split.select("bucket", "n"), "bucket")
 
@@ -243,32 +242,35 @@ def _close_pairs(placed: DataFrame, sketches: DataFrame, similarity: Similarity,
     return cut.select(*columns).repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(run, "a long, b long")
 
 
-def _sketches(sets: list[np.ndarray]) -> list[bytes]:
+def _sketches(sets: list[np.ndarray], at_once: int = 500) -> list[bytes]:
     """Which of 2,048 cells hold an odd number of each set's shingles, for two ways to deal them out."""
-    sizes = [len(own) for own in sets]
-    hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
-    first = np.repeat(np.arange(len(sets)), sizes) * 2 * SKETCH_BITS
-    dealt = [(hashes // np.uint64(SKETCH_BITS**way) % np.uint64(SKETCH_BITS)).astype(np.int64) + way * SKETCH_BITS for way in (0, 1)]
-    odd = np.bincount(np.concatenate([first + cells for cells in dealt]), minlength=len(sets) * 2 * SKETCH_BITS) & 1
-    return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(sets), -1), axis=1)]
+    found: list[bytes] = []
+    for start in range(0, len(sets), at_once):
+        part = sets[start : start + at_once]
+        hashes = np.concatenate(part)
+        first = np.repeat(np.arange(len(part)), [len(own) for own in part]) * 2 * SKETCH_BITS
+        dealt = [(hashes // np.uint64(SKETCH_BITS**way) % np.uint64(SKETCH_BITS)).astype(np.int64) + way * SKETCH_BITS for way in (0, 1)]
+        odd = np.bincount(np.concatenate([first + cells for cells in dealt]), minlength=len(part) * 2 * SKETCH_BITS) & 1
+        found += [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(part), -1), axis=1)]
+    return found
 
 
-def _members(docs: DataFrame, keys: DataFrame, similarity: Similarity, form: Callable[[list[np.ndarray]], list[bytes]], id_col: str, text_col: str) -> DataFrame:
-    """What `form` makes of the shingle sets of the members with these row keys: `member, data`.
+def _whole_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """The shingle sets of the members with these row keys: `member, shingles`.
 
     The texts are read anew. A short list of keys is sent to them, so they are not moved.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for members, data, offsets in tb.slices(batches):
-            fresh = np.array([member not in seen and not seen.add(member) for member in members.to_pylist()], dtype=bool)
+        for rows, data, offsets in tb.slices(batches):
+            fresh = np.array([member not in seen and not seen.add(member) for member in rows.to_pylist()], dtype=bool)
             sizes = np.diff(offsets)
             own = shingle_sets(data[np.repeat(fresh, sizes)], np.concatenate([[0], np.cumsum(sizes[fresh])]), similarity.words)
-            yield pa.RecordBatch.from_arrays([members.filter(pa.array(fresh)), pa.array(form(own), pa.binary())], names=["member", "data"])
+            yield pa.RecordBatch.from_arrays([rows.filter(pa.array(fresh)), pa.array([hashes.tobytes() for hashes in own], pa.binary())], names=["member", "shingles"])
 
     texts = docs.select(row_key(id_col, text_col).alias("key"), tb.column(text_col).cast("string").alias("text"))
-    found = stored(texts.join(keys, "key").select("member", "text").mapInArrow(run, "member long, data binary"), "sets")
+    found = stored(texts.join(members, "key").select("member", "text").mapInArrow(run, "member long, shingles binary"), "sets")
     repeated = not found.groupBy("member").count().filter("count > 1").isEmpty()
     return found.dropDuplicates(["member"]) if repeated else found
 

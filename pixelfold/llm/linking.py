@@ -87,16 +87,16 @@ def search(docs: DataFrame, similarity: Similarity, keys_of: Callable[[list[np.n
         sets = shingle_sets(data, offsets, similarity.words)
         marks = [(int(own.sum(dtype=np.uint64)), int(tb.mix(own).sum(dtype=np.uint64))) for own in sets]
         low, high = np.array(marks, dtype=np.uint64).reshape(-1, 2).T
-        return [np.array([len(own) for own in sets]), low.view(np.int64), high.view(np.int64), pa.array([keys.view(np.int64) for keys in keys_of(sets)], pa.list_(pa.int64())), pa.array(_sketches(sets), pa.binary())]
+        return [np.array([len(own) for own in sets]), low.view(np.int64), high.view(np.int64), pa.array([keys.view(np.int64) for keys in keys_of(sets)], pa.list_(pa.int64())), pa.array(_sketches(sets), pa.binary()), pa.array(_long_sketches(sets), pa.binary())]
 
     named = docs.select(F.struct(tb.column(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key")).alias("row"), tb.column(text_col).alias("text"))
-    measured = tb.scan_texts(named, describe, "n_shingles long, low long, high long, keys array<long>, sketch binary", "row", "text")
-    described = stored(measured.select("doc_id.*", F.monotonically_increasing_id().alias("number"), "n_shingles", "low", "high", F.xxhash64("keys", "n_shingles").alias("group"), "keys", "sketch"), "described")
+    measured = tb.scan_texts(named, describe, "n_shingles long, low long, high long, keys array<long>, sketch binary, long_sketch binary", "row", "text")
+    described = stored(measured.select("doc_id.*", F.monotonically_increasing_id().alias("number"), "n_shingles", "low", "high", F.xxhash64("keys", "n_shingles").alias("group"), "keys", "sketch", "long_sketch"), "described")
     sets = ["n_shingles", "low", "high"]
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "number")
     leaders = stored(described.filter("n_shingles > 0").groupBy(*sets, "group").agg(F.min(order).alias("first")).withColumn("member", F.col("first.number")), "leaders")
 
-    sketches = described.select(F.col("number").alias("member"), "sketch")
+    sketches = described.select(F.col("number").alias("member"), F.col("n_shingles").alias("size"), "sketch", "long_sketch")
     found = _connect(docs, _placed(described, leaders), sketches, leaders.select("member", "first.key"), similarity, id_col, text_col)
     reached = leaders.join(found.withColumnRenamed("id", "member"), "member", "left").withColumn("component", F.coalesce("component", "member"))
     firsts = reached.groupBy("component").agg(F.min("first").alias("first"))
@@ -128,8 +128,8 @@ def _placed(described: DataFrame, leaders: DataFrame) -> DataFrame:
 def _connect(docs: DataFrame, placed: DataFrame, sketches: DataFrame, keys: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Components of the members in `placed`, as `id, component`; members without a link are absent.
 
-    Small sketches turn most pairs away. Whole sets are made only for the pairs that are left,
-    and no pair is compared twice.
+    Small sketches turn most pairs away, and sketches that grow with the sets nearly all others that do not
+    link. Whole sets are made and moved only for the pairs that are left, and no pair is compared twice.
     """
 
     compared: list[DataFrame] = []
@@ -140,8 +140,9 @@ def _connect(docs: DataFrame, placed: DataFrame, sketches: DataFrame, keys: Data
             distinct = distinct.join(known, ["a", "b"], "left_anti")
         distinct = stored(distinct, "pairs")
         compared.append(distinct)
-        members = stored(distinct.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(keys, "member"), "members")
-        return _similar_pairs(distinct, _whole_sets(docs, members, similarity, id_col, text_col), similarity).checkpoint()
+        likely = stored(_likely_pairs(distinct, sketches, similarity), "likely")
+        members = stored(likely.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(keys, "member"), "members")
+        return _similar_pairs(likely, _whole_sets(docs, members, similarity, id_col, text_col), similarity).checkpoint()
 
     placed = stored(placed, "placed")
     sketches = stored(sketches.join(placed.select("member").distinct(), "member", "left_semi"), "sketches")
@@ -172,7 +173,7 @@ def _stars(placed: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
 
     @F.pandas_udf("boolean")
     def near(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
-        one, other = (np.frombuffer(b"".join(side), dtype=np.uint64).reshape(len(side), 2, -1) for side in (left, right))
+        one, other = (np.frombuffer(b"".join(side), dtype=np.uint64).reshape(len(side), SKETCH_BITS // 64) for side in (left, right))
         return pd.Series((100 + similarity.percent) * _apart(one, other) <= (100 - similarity.percent) * both.to_numpy())
 
     drawn = F.struct(F.xxhash64("member", "bucket").alias("draw"), "member", "size", "component")
@@ -187,7 +188,7 @@ def _stars(placed: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
 
 def _apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """A number of shingles in which two sets differ at least, from their sketches."""
-    return np.bitwise_count(one ^ other).sum(axis=2, dtype=np.int64).max(axis=1)
+    return np.bitwise_count(one ^ other).sum(axis=-1, dtype=np.int64)
 
 
 def _close_pairs(placed: DataFrame, sketches: DataFrame, similarity: Similarity, nearest: bool = False) -> DataFrame:
@@ -202,7 +203,7 @@ def _close_pairs(placed: DataFrame, sketches: DataFrame, similarity: Similarity,
 
     def near(rows: pa.Table) -> pa.RecordBatch:
         values = {name: rows.column(name).to_numpy() for name in columns[:-1]}
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(rows), 2, -1)
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(rows), SKETCH_BITS // 64)
         found, distance = [np.zeros((2, 0), dtype=np.int64)], [np.zeros(0)]
         for step in range(1, len(rows)):
             one, other = ({name: own[part] for name, own in values.items()} for part in (slice(None, -step), slice(step, None)))
@@ -238,23 +239,62 @@ def _close_pairs(placed: DataFrame, sketches: DataFrame, similarity: Similarity,
 
     blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
     sized = placed.withColumn("own", F.pmod(F.xxhash64("member"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    cut = sized.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(sketches, "member")
+    cut = sized.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(sketches.select("member", "sketch"), "member")
     return cut.select(*columns).repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(run, "a long, b long")
 
 
-def _sketches(sets: list[np.ndarray], at_once: int = 500) -> list[bytes]:
-    """Which of 2,048 cells hold an odd number of each set's shingles, for two ways to deal them out."""
+def _sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """Which of 2,048 cells hold an odd number of each set's shingles."""
+    return _parities(sets, np.full(len(sets), SKETCH_BITS), SKETCH_BITS)
+
+
+def _long_sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """The same for two to four cells per shingle, so that long texts can be told apart as well as short ones.
+
+    Numbers of cells are powers of two: the halves of a sketch, laid over each other, are the next shorter one.
+    """
+    sizes = np.array([len(own) for own in sets], dtype=np.int64)
+    return _parities(sets, np.maximum(64, 2 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64)), 1)
+
+
+def _parities(sets: list[np.ndarray], cells: np.ndarray, divisor: int, at_once: int = 500) -> list[bytes]:
+    """Whether each of a set's cells holds an odd number of its hashes, as bits. The divisor picks the hashes' digits."""
     found: list[bytes] = []
     for start in range(0, len(sets), at_once):
-        part = sets[start : start + at_once]
-        hashes = np.concatenate(part)
-        first = np.repeat(np.arange(len(part)), [len(own) for own in part]) * 2 * SKETCH_BITS
-        dealt = [(hashes // np.uint64(SKETCH_BITS**way) % np.uint64(SKETCH_BITS)).astype(np.int64) + way * SKETCH_BITS for way in (0, 1)]
-        odd = np.bincount(np.concatenate([first + cells for cells in dealt]), minlength=len(part) * 2 * SKETCH_BITS) & 1
-        found += [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(part), -1), axis=1)]
+        part, own = sets[start : start + at_once], cells[start : start + at_once]
+        ends = np.cumsum(own)
+        sizes = [len(hashes) for hashes in part]
+        cell = (np.concatenate(part) // np.uint64(divisor) % np.repeat(own, sizes).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(np.repeat(ends - own, sizes) + cell, minlength=int(ends[-1])) & 1
+        bits = np.packbits(odd.astype(bool)).tobytes()
+        found += [bits[first // 8 : last // 8] for first, last in zip((ends - own).tolist(), ends.tolist(), strict=True)]
     return found
 
 
+def _folded(sketch: bytes, length: int) -> np.ndarray:
+    """A long sketch brought to a smaller number of bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint64).reshape(-1, length // 8), axis=0)
+
+
+def _likely_pairs(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs `a, b` that can link by their long sketches. No linked pair is turned away."""
+
+    @F.pandas_udf("boolean")
+    def near(left: pd.Series, right: pd.Series, both: pd.Series) -> pd.Series:
+        lengths = [min(len(one), len(other)) for one, other in zip(left, right, strict=True)]
+        apart = [int(_apart(_folded(one, length), _folded(other, length))) for one, other, length in zip(left, right, lengths, strict=True)]
+        return pd.Series((100 + similarity.percent) * np.array(apart, dtype=np.int64) <= (100 - similarity.percent) * both.to_numpy())
+
+    ends = _both_ends(pairs, sketches.select("member", F.struct("long_sketch", "size").alias("own")), "own")
+    return ends.filter(near("left.long_sketch", "right.long_sketch", F.col("left.size") + F.col("right.size"))).select("a", "b")
+
+
+def _both_ends(pairs: DataFrame, members: DataFrame, value: str) -> DataFrame:
+    """Pairs `a, b` with a value of each of their members, as `left` and `right`."""
+    left, right = (pairs.join(members.select(F.col("member").alias(end), F.col(value).alias(side)), end) for end, side in (("a", "left"), ("b", "right")))
+    return left.join(right, ["a", "b"])
+
+
 def _whole_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """The shingle sets of the members with these row keys: `member, shingles`.
 
@@ -287,8 +327,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: Similarity) ->
             found.append(100 * common >= similarity.percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    left, right = (pairs.join(sets.select(F.col("member").alias(end), F.col("shingles").alias(side)), end) for end, side in (("a", "left"), ("b", "right")))
-    return left.join(right, ["a", "b"]).filter(similar("left", "right")).select("a", "b")
+    return _both_ends(pairs, sets, "shingles").filter(similar("left", "right")).select("a", "b")
 
 
 def keep_rows(docs: DataFrame, judged: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -317,3 +317,13 @@ def test_slices_without_any_value_keep_the_column_type(spark):
     frame = spark.createDataFrame([(1, "a"), (2, ""), (3, "bcd")], "doc_id long, text string").coalesce(1)
     sizes = textbytes.scan_texts(frame, lambda data, offsets: [[len(data) or None], [[1] * len(data)]], "size long, ones array<long>", slice_bytes=0)
     assert rows(sizes) == [(1, 1, [1]), (2, None, []), (3, 3, [1, 1, 1])]
+
+
+def test_long_texts_with_a_common_passage_are_told_apart_without_their_shingles(spark):
+    rng = np.random.default_rng(5)
+    base, other = (np.unique(rng.integers(0, 2**64, 9000, dtype=np.uint64)) for _ in range(2))
+    sets = [base, np.concatenate([base[:1000], other[1000:]]), base[:7600]]
+    rows = [(member, len(own), sketch) for member, (own, sketch) in enumerate(zip(sets, linking._long_sketches(sets), strict=True))]
+    sketches = spark.createDataFrame(rows, "member long, size long, long_sketch binary")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(pair) for pair in linking._likely_pairs(pairs, sketches, linking.Similarity()).collect()] == [(0, 2)]

@@ -9,9 +9,10 @@ approximate search visits at most a fixed share of those, nearest pivot first. T
 search first looks in each query's own cell; the k-th distance found there is usually a much
 tighter bound than the pivots give, so fewer other cells need a visit.
 
-Work is done per block: a cell is split into blocks of at most ``block_rows`` reference rows,
-and the queries visiting a block are split the same way, so a hot cell becomes many bounded
-tasks. Each block keeps its own top k per query under the final order (distance, then
+Work is done per block: small cells are packed together, and large ones split, into blocks of
+about ``block_rows`` reference rows, and the queries visiting a block are split the same way. A
+query travels once to each block, not to each cell, and is compared with the cells it visits
+there. Blocks grow with the table up to a bound, so a hot cell becomes many bounded tasks. Each block keeps its own top k per query under the final order (distance, then
 neighbour id; distances equal to nine decimals are ties), and a ``WindowGroupLimit`` merges
 the bounded candidate lists.
 """
@@ -31,6 +32,9 @@ from pixelfold.functions import blas
 
 MAX_PIVOTS = 1024
 BLOCK_ROWS = 1024
+MAX_BLOCK_ROWS = 16384
+# queries of a block that are compared at once
+COMPARED_ROWS = 256
 BROADCAST_BYTES = 64 * 1024 * 1024
 SLACK = 1e-9
 # distances equal to this many decimals are ties, broken by neighbour or label order
@@ -112,7 +116,25 @@ class SearchPlan:
     pivots: np.ndarray
     pivot_ids: list
     radius: np.ndarray
-    blocks: np.ndarray
+    packs: np.ndarray
+
+    def by_pack(self, cells: list[int]) -> list[list[int]]:
+        """Cells grouped by the pack that holds them; each group begins with the pack's number."""
+        groups: dict[int, list[int]] = {}
+        for cell in cells:
+            groups.setdefault(int(self.packs[cell]), [int(self.packs[cell])]).append(cell)
+        return list(groups.values())
+
+
+def _packed(rows: np.ndarray, block_rows: int) -> tuple[np.ndarray, list[int]]:
+    """The pack of each cell, and the number of blocks of each pack: several small cells, or a large one in many blocks."""
+    packs, sizes = np.zeros(len(rows), dtype=np.int64), [0]
+    for cell, n in enumerate(rows.tolist()):
+        if sizes[-1] and sizes[-1] + n > block_rows:
+            sizes.append(0)
+        sizes[-1] += n
+        packs[cell] = len(sizes) - 1
+    return packs, [max(1, math.ceil(n / block_rows)) for n in sizes]
 
 
 def _empty_found() -> pd.DataFrame:
@@ -129,7 +151,7 @@ def knn(
     k: int = 5,
     exclude_self: bool = True,
     probes: int | None = None,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
     max_pivots: int = MAX_PIVOTS,
     probe_share: float = 0.0,
 ) -> DataFrame:
@@ -145,6 +167,7 @@ def knn(
     n_refs = refs.count()
     if n_refs == 0:
         return spark.createDataFrame([], "id string, rank int, neighbor string, distance double")
+    block_rows = block_rows or min(MAX_BLOCK_ROWS, max(BLOCK_ROWS, math.ceil(n_refs / 8)))
     p = max(1, min(max_pivots, int(math.ceil(math.sqrt(n_refs)))))
     max_cells = None if probes is None else max(probes, int(math.ceil(probe_share * p)))
     picked = refs.orderBy(F.xxhash64("id"), "id").limit(p).collect()
@@ -165,18 +188,17 @@ def knn(
     cells = cells.checkpoint(eager=True)
     stats = {r["cell"]: (r["n"], r["radius"]) for r in cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("dcell").alias("radius")).collect()}
     radius = np.full(p, -np.inf)
-    blocks = np.zeros(p, dtype=np.int64)
+    sizes = np.zeros(p, dtype=np.int64)
     for c, (n, r) in stats.items():
         radius[c] = r
-        blocks[c] = max(1, math.ceil(n / block_rows))
-    plan = SearchPlan(pivots, pivot_ids, radius, blocks)
+        sizes[c] = n
+    packs, blocks = _packed(sizes, block_rows)
+    plan = SearchPlan(pivots, pivot_ids, radius, packs)
     pivot_index = {pid: j for j, pid in enumerate(pivot_ids)}
 
-    ref_blocks = cells.withColumn(
-        "sub", F.pmod(F.xxhash64("id"), F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("cell") + 1)).cast("int")
-    ).select("id", "vec", "cell", "sub")
-
-    n_blocks = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("cell") + 1)
+    n_blocks = F.element_at(F.array(*map(F.lit, blocks)), F.col("pack") + 1)
+    pack = F.element_at(F.array(*map(F.lit, packs.tolist())), F.col("cell") + 1).cast("int")
+    ref_blocks = cells.withColumn("pack", pack).withColumn("sub", F.pmod(F.xxhash64("id"), n_blocks).cast("int")).select("id", "vec", "cell", "pack", "sub")
 
     def own_cell(batches):
         blas.worker_single_thread()
@@ -185,7 +207,7 @@ def knn(
                 continue
             x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
             cell = np.argmin(_pivot_distances(x, plan.pivots), axis=1)
-            yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "cells": [[int(c)] for c in cell]})
+            yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "cells": [plan.by_pack([int(c)]) for c in cell]})
 
     def to_targets(batches):
         blas.worker_single_thread()
@@ -214,7 +236,7 @@ def knn(
                     chosen = [c for c in chosen if c != own]
                 if max_cells is not None:
                     chosen = chosen[: max(0, max_cells - (1 if found_bound is not None else 0))]
-                targets.append(chosen)
+                targets.append(plan.by_pack(chosen))
             yield pd.DataFrame({"id": pdf["id"], "vec": pdf["vec"], "cells": targets})
 
     def block_topk(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
@@ -226,11 +248,17 @@ def knn(
         rid = rpdf["id"].to_numpy()
         qn = np.einsum("ij,ij->i", q, q)
         rn = np.einsum("ij,ij->i", r, r)
-        approx = qn[:, None] + rn[None, :] - 2.0 * (q @ r.T)
+        visited = np.zeros((len(q), len(plan.pivots)), dtype=bool)
+        for i, own in enumerate(qpdf["cells"]):
+            visited[i, own[1:]] = True
+        rcell = rpdf["cell"].to_numpy()
         out_id, out_nb, out_d = [], [], []
         tol = 1e-9 * (qn.max(initial=0.0) + rn.max(initial=0.0)) + 1e-12
         for i, qid in enumerate(qpdf["id"]):
-            row = approx[i].copy()
+            if i % COMPARED_ROWS == 0:
+                part = slice(i, i + COMPARED_ROWS)
+                approx = np.where(visited[part][:, rcell], qn[part, None] + rn[None, :] - 2.0 * (q[part] @ r.T), np.inf)
+            row = approx[i % COMPARED_ROWS]
             if exclude_self:
                 row[rid == qid] = np.inf
             finite = np.isfinite(row)
@@ -251,27 +279,26 @@ def knn(
 
     def search(wanted: DataFrame) -> DataFrame:
         """Candidates of every query in the cells it lists: at most k per query and block."""
-        visits = wanted.select("id", "vec", F.explode("cells").alias("cell")).select(
-            "id", "vec", "cell", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("sub")
-        )
-        visits = visits.persist(StorageLevel.MEMORY_AND_DISK)
+        wanted = wanted.persist(StorageLevel.MEMORY_AND_DISK)
+        visits = wanted.select("id", "vec", F.explode("cells").alias("cells")).withColumn("pack", F.col("cells")[0])
+        visits = visits.withColumn("sub", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         # one row per block; adaptive execution broadcasts it from its measured size
-        load_side = visits.groupBy("cell", "sub").agg(F.count(F.lit(1)).alias("_q")).withColumn(
+        load_side = visits.groupBy("pack", "sub").agg(F.count(F.lit(1)).alias("_q")).withColumn(
             "_chunks", F.greatest(F.lit(1), F.ceil(F.col("_q") / F.lit(block_rows))).cast("int")
-        ).select("cell", "sub", "_chunks")
-        q_side = visits.join(load_side, ["cell", "sub"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
-        r_side = ref_blocks.join(load_side, ["cell", "sub"]).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
-        keys = ["cell", "sub", "chunk"]
+        ).select("pack", "sub", "_chunks")
+        q_side = visits.join(load_side, ["pack", "sub"]).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
+        r_side = ref_blocks.join(load_side, ["pack", "sub"]).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+        keys = ["pack", "sub", "chunk"]
         return (
-            q_side.select(*keys, "id", "vec")
+            q_side.select(*keys, "id", "vec", "cells")
             .groupBy(*keys)
-            .cogroup(r_side.select(*keys, "id", "vec").groupBy(*keys))
+            .cogroup(r_side.select(*keys, "id", "vec", "cell").groupBy(*keys))
             .applyInPandas(block_topk, "id string, neighbor string, distance double")
         )
 
     best = Window.partitionBy("id").orderBy(F.round("distance", TIE_DIGITS).asc(), F.col("neighbor").asc())
     items = queries.select("id", "vec")
-    schema = "id string, vec array<double>, cells array<int>"
+    schema = "id string, vec array<double>, cells array<array<int>>"
     # search each query's own cell first; the k-th distance found there tightens the bound
     # that decides which other cells can hold a neighbour
     first = search(items.mapInPandas(own_cell, schema)).persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelfold import session
@@ -107,17 +107,15 @@ def search(docs: DataFrame, similarity: Similarity, keys_of: Callable[[list[np.n
 def _placed(described: DataFrame, leaders: DataFrame) -> DataFrame:
     """Members by the keys they share with others: `bucket, member, size`. Of keys with the same members, one is enough.
 
-    Only the first member of each group posts its keys. One aggregation finds the keys that are shared, and both
-    owners of those that two share; the keys of more owners are looked up once more where they are stored.
+    Only the first member of each group posts its keys. They are moved once, to find those that several members post.
     """
     members = leaders.select("group", "member", F.col("n_shingles").alias("size"))
     heads = stored(members.groupBy("group").agg(F.min("member").alias("number"), F.count(F.lit(1)).alias("n")), "heads")
     others = stored(described.select("number").join(heads.select("number"), "number", "left_anti"), "others")
     posts = described.select("number", "keys").join(others, "number", "left_anti").select("number", F.explode("keys").alias("bucket"))
-    met = stored(posts.groupBy("bucket").agg(F.min("number").alias("low"), F.max("number").alias("high"), F.count(F.lit(1)).alias("n")).filter("low != high"), "met")
-    pairs = met.filter("n = 2").select("bucket", F.explode(F.array("low", "high")).alias("number"))
-    crowded = stored(met.filter("n > 2").select("bucket"), "crowded")
-    shared = pairs.unionByName(posts.join(crowded, "bucket", "left_semi").select("bucket", "number")).join(heads.select("number", "group"), "number").drop("number")
+    owners = Window.partitionBy("bucket")
+    met = posts.withColumns({"low": F.min("number").over(owners), "high": F.max("number").over(owners)}).filter("low != high")
+    shared = stored(met.select("bucket", "number"), "shared").join(heads.select("number", "group"), "number").drop("number")
     groups = shared.unionByName(heads.filter("n > 1").select("group", F.col("group").alias("bucket")))
     placed = stored(groups.distinct().join(members, "group").drop("group"), "placed")
     own = F.xxhash64("member")

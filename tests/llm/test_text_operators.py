@@ -184,6 +184,18 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert rows(near_duplicates.find_near_duplicates(empty)) == []
 
 
+def test_keys_are_moved_once(docs, monkeypatch):
+    plans, stored = [], linking.stored
+
+    def noted(table, name):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return stored(table, name)
+
+    monkeypatch.setattr(linking, "stored", noted)
+    near_duplicates.find_near_duplicates(docs)
+    assert sum(plan.count("Generate explode(keys") for plan in plans) == 1
+
+
 def test_minhash_of_odd_rows(docs, empty):
     found = minhash.find_near_duplicates(docs)
     assert found.count() == docs.count() and found.filter("n_shingles = 0").select("kept").distinct().collect() == [(True,)]

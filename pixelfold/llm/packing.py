@@ -23,6 +23,8 @@ from pixelfold.llm.parts import PartIds, ranges
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 2
+SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 4096
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -134,14 +136,20 @@ class Packer:
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that never joins characters across a space or line feed, nor a letter and the mark after it."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition)
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.closes_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.closes_word[[token for name, token in self.tokenizer.get_vocab().items() if suffix and name.endswith(suffix)]] = True
-        self.words, self.stems = PartIds(self._encode_words), PartIds(self._encode_stems)
+        self.words = PartIds(self._encode_words, remembered)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words go to the tokenizer a few thousand at a time, because it needs many times their size while it works."""
+        portions = [self._encode_portion(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        ids, lengths = zip(*portions, strict=True)
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def _encode_portion(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words that end in a comma or full stop share the ids of the word without it."""
         stems: list[str] = []
         firsts = [0]
@@ -149,7 +157,7 @@ class WordTokenizer:
             marked = word[-1:] in (",", ".") and word[-2:-1].isalpha() and len(word[-2].lower()) == 1
             stems += (word[:-1], word[-1]) if marked else (word,)
             firsts.append(len(stems))
-        ids, offsets = self.stems.ids(stems)
+        ids, offsets = PartIds(self._encode_stems).ids(stems)
         return ids, np.diff(offsets[firsts])
 
     def _encode_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +237,7 @@ def pack(
             types = [arrow, *[pa.int64()] * 6]
             return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*found, strict=True), types, strict=True)], names=schema.names)
 
-        for keys, data, offsets in tb.slices(batches):
+        for keys, data, offsets in tb.slices(batches, SLICE_BYTES):
             arrow = keys.field(0).type
             whole = data.tobytes()
             texts = [whole[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pixelfold.llm import byte_bpe, exact_dedup, language, licenses, linking, minhash, near_duplicates, packing, personal_data, quality, substring_dedup, textbytes, token_counts
+from pixelfold.llm.parts import PartIds
 from pixelfold.llm.tagger import Tagger
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +76,42 @@ def test_packed_pieces_hold_every_token_once(docs, empty):
     assert rows(packing.pack(empty, definition)) == []
 
 
+def test_common_words_stay_known_while_others_are_forgotten():
+    encoded = Counter()
+
+    def encode(parts):
+        encoded.update(parts)
+        return np.array([ord(c) for part in parts for c in part]), np.array([len(part) for part in parts])
+
+    known = PartIds(encode, remembered=100)
+    for k in range(50):
+        words = ["the", "of", *(f"rare{k}-{i}" for i in range(20)), "the", "of"]
+        ids, offsets = known.ids(words)
+        assert [bytes(ids[a:b].tolist()).decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == words
+        assert len(known.known) == len(known.lengths) <= 122
+    assert encoded["the"] == encoded["of"] == 1
+    known.ids(["x" * 5000])
+    known.ids(["the"])
+    assert len(known.pool) <= 400 and encoded["the"] == 1
+
+
+def test_tokenizer_gets_few_words_at_once():
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(sum(len(text.split(" ")) for text in texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    sizes: list[int] = []
+    draw = random.Random(5)
+    # The words are made up for the test.
+    texts = [" ".join("".join(draw.choices("aeioulnrst", k=7)) + draw.choice(["", "", ",", "."]) for _ in range(6000)) for _ in range(3)]
+    tokenizer = packing.WordTokenizer(packing.read_tokenizer(), remembered=2000)
+    plain, tokenizer.tokenizer = tokenizer.tokenizer, Watched()
+    for _ in range(2):
+        assert [ids.tolist() for ids in tokenizer.ids(texts)] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert max(sizes) <= packing.WORDS_AT_ONCE
+
+
 def test_prompts_bear_no_loss():
     packer = packing.Packer(tokens=16, segments=4, loss=8)
     sequences = [s for k in range(20) for s in packer.add(packing.Piece(k, np.arange(7), 0, 7, 4))] + list(packer.finish())
